@@ -40,9 +40,8 @@ def duckdb_rows(base: str, sql: str, columns: list[str]) -> list[tuple]:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
-    pdf = con.execute(sql).df()
-    pdf.columns = columns
-    return rows_of(pdf)
+    rows = con.execute(sql).fetchall()
+    return rows_of(pd.DataFrame(rows, columns=columns, dtype=object))
 
 
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
