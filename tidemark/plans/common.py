@@ -13,11 +13,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import dedup, listing, markers as mk
+from tidemark.session import work_dir
 from tidemark.sources.tables import Tables
 
 MIRROR, TOUCH = "mirror", "touch"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Used for relations that several branches of a job read (snapshots, batches,
+    step lists): each branch then reads the written rows instead of scanning
+    and shuffling the listing table again, and a lost executor recomputes from
+    the written table rather than from the raw entries.  Unlike an eager RDD
+    checkpoint, the write computes ``df`` only once.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def complete(t: Tables, distinct: bool = True) -> DataFrame:
     """Entries of listings with a marker (one row per snapshot_id and name)."""
     return listing.complete_entries(t.entries, t.markers, distinct=distinct)
@@ -85,14 +101,15 @@ def guarded_source(t: Tables, chosen: DataFrame) -> Source:
     at least one accepted file; otherwise its catalog rows stay as they are.
     """
     ents = entries_of(t, chosen)
-    snap = snapshot_of(ents).join(listing.failed_snapshots(ents), "snapshot_id", "left_anti")
+    snap = materialize(snapshot_of(ents).join(listing.failed_snapshots(ents), "snapshot_id",
+                                              "left_anti"))
     scope = snap.select("root").distinct()
     return Source(chosen=chosen, snapshot=snap, scope=scope)
 
 
 def pure_source(t: Tables, chosen: DataFrame) -> Source:
     """Sync source where every chosen root is reconciled, an empty listing emptying it."""
-    snap = snapshot_of(entries_of(t, chosen))
+    snap = materialize(snapshot_of(entries_of(t, chosen)))
     return Source(chosen=chosen, snapshot=snap, scope=chosen.select("root"))
 
 
@@ -108,5 +125,5 @@ def touch_batch(t: Tables, chosen: DataFrame) -> DataFrame:
     """Distinct regular files of the chosen touch listings as (root, name, stem, ext, run_ts)."""
     ents = entries_of(t, chosen).dropDuplicates(listing.LISTING_KEY)
     files = listing.split_names(listing.regular_files(ents))
-    return files.join(chosen.select("snapshot_id", "run_ts"), "snapshot_id").select(
-        "root", "snapshot_id", "name", "stem", "ext", "run_ts")
+    return materialize(files.join(chosen.select("snapshot_id", "run_ts"), "snapshot_id").select(
+        "root", "snapshot_id", "name", "stem", "ext", "run_ts"))

@@ -39,11 +39,11 @@ def applied_listings(t: Tables, markers: DataFrame, entries: DataFrame | None =
     follows snapshot_id, which is the arrival order of qualifying markers.
     """
     ents = common.entries_of(t, markers) if entries is None else entries
-    snap = common.snapshot_of(ents).join(listing.failed_snapshots(ents), "snapshot_id",
-                                         "left_anti")
+    snap = common.materialize(common.snapshot_of(ents).join(
+        listing.failed_snapshots(ents), "snapshot_id", "left_anti"))
     used = markers.join(snap.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
-    steps = used.select("root", "snapshot_id", "run_ts").withColumn(
-        "seq", F.row_number().over(Window.partitionBy("root").orderBy("snapshot_id")))
+    steps = common.materialize(used.select("root", "snapshot_id", "run_ts").withColumn(
+        "seq", F.row_number().over(Window.partitionBy("root").orderBy("snapshot_id"))))
     snaps = snap.join(steps.select("snapshot_id", "seq"), "snapshot_id").select(
         "root", "seq", "snapshot_id", "product_id", "ext", "updated_at")
     return Applied(steps=steps, snaps=snaps)
