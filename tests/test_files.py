@@ -53,19 +53,20 @@ def test_purge_dry_run_then_delete(spark, scratch):
     manifest = spark.createDataFrame(
         [("/mnt/a", n, share) for n in [".15", "_16.jpg", "Thumbs.db", "never-there.jpg"]],
         "root string, name string, path string")
-    dry = purge.purge_files(spark, manifest, os.path.join(scratch, "dry"), dry_run=True)
+    dry = purge.purge_files(spark, manifest, os.path.join(scratch, "dry"))
     assert {r["status"] for r in dry.collect()} == {"would_delete"}
     assert os.path.exists(os.path.join(share, ".15"))
     os.chmod(share, 0o555)
     try:
-        blocked = purge.purge_files(spark, manifest, os.path.join(scratch, "blocked"), dry_run=False)
+        blocked = purge.purge_files(spark, manifest, os.path.join(scratch, "blocked"),
+                                    remove=os.remove)
         statuses = {r["name"]: r["status"] for r in blocked.collect()}
     finally:
         os.chmod(share, 0o755)
     if os.geteuid() != 0:
         assert statuses[".15"] == "error" and statuses["never-there.jpg"] == "deleted"
-    done = purge.purge_files(spark, manifest, os.path.join(scratch, "run1"), dry_run=False)
-    again = purge.purge_files(spark, manifest, os.path.join(scratch, "run2"), dry_run=False)
+    done = purge.purge_files(spark, manifest, os.path.join(scratch, "run1"), remove=os.remove)
+    again = purge.purge_files(spark, manifest, os.path.join(scratch, "run2"), remove=os.remove)
     for out in (done, again):
         assert {r["status"] for r in out.collect()} == {"deleted"}
     assert not os.path.exists(os.path.join(share, ".15"))
@@ -81,5 +82,6 @@ def test_failed_publish_keeps_previous_version(spark, scratch):
         vt.publish({"catalog": broken})
     assert vt.latest_version() == 1
     assert vt.read("catalog").count() == 1
-    vt.publish({"catalog": first.unionByName(first)})
-    assert vt.latest_version() == 2 and vt.read("catalog").count() == 2
+    # The failed attempt's folder is skipped, never overwritten.
+    assert vt.publish({"catalog": first.unionByName(first)}) == 3
+    assert vt.versions() == [1, 3] and vt.read("catalog").count() == 2

@@ -159,3 +159,17 @@ def test_touch_upsert_cases(spark):
                            ("/t", "5", None, run_ts)])
     safe = Counter(tuple(r) for r in touch.touch_upsert(target, batch, null_safe=True).collect())
     assert safe[("/t", "5", None, run_ts)] == 1 and safe[("/t", "5", None, T1)] == 0
+
+
+def test_share_size_trend_follows_run_counts(spark):
+    import os
+    from tidemark.plans import listings
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    trend = listings.share_size_trend(spark, base).toPandas()
+    counts = listings.run_counts(spark, base).toPandas()
+    assert trend["listings"].sum() == len(counts)
+    for root, g in trend.sort_values("local_date").groupby("root"):
+        diffs = g["products"].diff().iloc[1:].tolist()
+        assert diffs == g["products_change"].iloc[1:].tolist()
+        assert g["products_change"].isna().iloc[0]

@@ -15,8 +15,8 @@ Three rules decide what a file name means:
   (superscripts count), so a clean-up candidate is always a rejected file but
   not the reverse.
 
-All expressions are built-in Spark functions (Java regex, casts), so they run
-inside whole-stage code generation.
+All expressions are built-in Spark functions (string functions, Java regex,
+casts), so they run inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -70,22 +70,42 @@ def whitespace_class() -> str:
     return _java_class([cp for cp in range(sys.maxunicode + 1) if chr(cp).isspace()])
 
 
+@functools.lru_cache(maxsize=None)
+def whitespace_chars() -> str:
+    """The same whitespace characters as a plain string (all in the Basic Multilingual Plane)."""
+    return "".join(chr(cp) for cp in range(sys.maxunicode + 1) if chr(cp).isspace())
+
+
 @functools.lru_cache(maxsize=None)
 def digit_class() -> str:
     """Digits of numeric type Decimal or Digit (``str.isdigit``), superscripts included."""
     return _java_class([cp for cp in range(sys.maxunicode + 1) if chr(cp).isdigit()])
 
 
+def _split_parts(name: str | Column) -> tuple[Column, Column, Column]:
+    """(has a valid split, text after the last dot, position of the last dot).
+
+    Same rule as :data:`SPLIT_PATTERN`, with plain string functions (no regex):
+    the last dot is valid when it lies after the leading run of dots.
+    """
+    n = _col(name)
+    tail = F.substring_index(n, ".", -1)
+    dot = F.length(n) - F.length(tail)
+    leading_dots = F.length(n) - F.length(F.ltrim(n, F.lit(".")))
+    return dot > leading_dots, tail, dot
+
+
 def stem(name: str | Column = "name") -> Column:
     """Name up to the last dot outside a leading run of dots; the whole name if none."""
     n = _col(name)
-    return F.when(n.rlike(SPLIT_PATTERN), F.regexp_extract(n, SPLIT_PATTERN, 1)).otherwise(n)
+    ok, _, dot = _split_parts(n)
+    return F.when(ok, F.substring(n, F.lit(1), dot - 1)).otherwise(n)
 
 
 def extension(name: str | Column = "name") -> Column:
     """Extension as written, without the dot; NULL when empty or absent."""
-    n = _col(name)
-    return F.nullif(F.regexp_extract(n, SPLIT_PATTERN, 2), F.lit(""))
+    ok, tail, _ = _split_parts(name)
+    return F.when(ok, F.nullif(tail, F.lit("")))
 
 
 def is_decimal_stem(stem_col: str | Column = "stem") -> Column:
@@ -122,13 +142,19 @@ def reject_reason(stem_col: str | Column = "stem") -> Column:
 
 def stripped_stem(stem_col: str | Column = "stem") -> Column:
     """Stem without leading and trailing Unicode whitespace."""
-    ws = whitespace_class()
-    return F.regexp_replace(_col(stem_col), rf"\A{ws}+|{ws}+\z", "")
+    return F.btrim(_col(stem_col), F.lit(whitespace_chars()))
 
 
 def is_purge_candidate(stem_col: str | Column = "stem") -> Column:
-    """True when the stripped stem is empty or holds a non-digit character."""
-    return ~stripped_stem(stem_col).rlike(rf"\A{digit_class()}+\z")
+    """True when the stripped stem is empty or holds a non-digit character.
+
+    ASCII-only stems are settled by two cheap tests; only stems with other
+    characters reach the wide Unicode digit class.
+    """
+    s = stripped_stem(stem_col)
+    return (F.when(s.rlike(r"\A[0-9]+\z"), F.lit(False))
+            .when(s.rlike(r"[\x00-\x2F\x3A-\x7F]") | (s == F.lit("")), F.lit(True))
+            .otherwise(~s.rlike(rf"\A{digit_class()}+\z")))
 
 
 def has_non_ascii_digit(stem_col: str | Column = "stem") -> Column:

@@ -28,12 +28,19 @@ def complete_entries(entries: DataFrame, markers: DataFrame, distinct: bool = Tr
     """Entries of listings that have a marker; one row per (snapshot_id, name) if ``distinct``.
 
     Rows with the same snapshot_id and name are copies left by listing retries,
-    so dropping duplicates on that key keeps every distinct entry.  The marker
-    side is one row per listing; Spark broadcasts it when its measured size is
-    under the broadcast threshold and shuffles it otherwise.
+    so a plain ``distinct`` keeps one row per (snapshot_id, name).  It plans as
+    a hash aggregate on the row itself, cheaper than ``dropDuplicates`` on the
+    key, whose ``first()`` of string columns forces a sort-based aggregate.
+    The marker side is one row per listing; Spark broadcasts it when its
+    measured size is under the broadcast threshold and shuffles it otherwise.
     """
     out = entries.join(marker_ids(markers), "snapshot_id", "left_semi")
-    return out.dropDuplicates(LISTING_KEY) if distinct else out
+    return distinct_entries(out) if distinct else out
+
+
+def distinct_entries(entries: DataFrame) -> DataFrame:
+    """One row per (snapshot_id, name): repeated listing rows are exact copies."""
+    return entries.distinct()
 
 
 def failed_snapshots(entries: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def approx_file_age_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Median and 90th-percentile file age (seconds) in each root's latest listing."""
     t = Tables(spark, base)
     latest = common.latest_markers(t)
-    ents = common.entries_of(t, latest).dropDuplicates(listing.LISTING_KEY)
+    ents = listing.distinct_entries(common.entries_of(t, latest))
     recs = common.records_of(ents).where(F.col("updated_at").isNotNull())
     aged = recs.join(latest.select("snapshot_id", "run_ts"), "snapshot_id").withColumn(
         "age", F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.col("run_ts"))

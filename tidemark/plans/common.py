@@ -123,7 +123,7 @@ def first_mirror_source(t: Tables) -> Source:
 
 def touch_batch(t: Tables, chosen: DataFrame) -> DataFrame:
     """Distinct regular files of the chosen touch listings as (root, name, stem, ext, run_ts)."""
-    ents = entries_of(t, chosen).dropDuplicates(listing.LISTING_KEY)
+    ents = listing.distinct_entries(entries_of(t, chosen))
     files = listing.split_names(listing.regular_files(ents))
     return materialize(files.join(chosen.select("snapshot_id", "run_ts"), "snapshot_id").select(
         "root", "snapshot_id", "name", "stem", "ext", "run_ts"))

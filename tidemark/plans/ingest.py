@@ -39,12 +39,12 @@ def listing_ingest(spark: SparkSession, base: str, out: str | None = None) -> Da
                   .select("snapshot_id", "root",
                           F.when(F.col("run_ts").isNull(), F.lit("no_marker"))
                           .otherwise(F.lit("failed")).alias("reason")))
-    quarantine.write.mode("overwrite").parquet(f"{dest}/quarantine")
+    quarantine.write.parquet(f"{dest}/quarantine")
     clean = (t.entries.join(runs, "snapshot_id")
              .join(failed, "snapshot_id", "left_anti")
-             .dropDuplicates(listing.LISTING_KEY)
-             .select(*CLEAN_COLUMNS))
-    clean.write.mode("overwrite").parquet(f"{dest}/clean")
+             .select(*CLEAN_COLUMNS)
+             .distinct())
+    clean.write.parquet(f"{dest}/clean")
     log.info("listing ingest: clean table at %s/clean, quarantine at %s/quarantine", dest, dest)
     clean_schema = T.StructType([*schemas.DIR_ENTRIES.fields,
                                  T.StructField("run_ts", T.TimestampNTZType(), False)])

@@ -116,7 +116,7 @@ def counts_for(markers: DataFrame, entries: DataFrame) -> DataFrame:
     """Run counts for the given marker rows (snapshot_id, root); zeros when no entries."""
     ids = markers.select("snapshot_id", "root").distinct()
     ents = entries.join(ids.select("snapshot_id"), "snapshot_id", "left_semi")
-    c = _listing_counts(ents.dropDuplicates(listing.LISTING_KEY))
+    c = _listing_counts(listing.distinct_entries(ents))
     out = ids.join(c, "snapshot_id", "left")
     return out.select("snapshot_id", "root",
                       *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k) for k in COUNT_COLUMNS])
@@ -154,7 +154,7 @@ def orphan_listings(spark: SparkSession, base: str) -> DataFrame:
     """Listings written but never completed (no marker); sync jobs must not apply them."""
     t = Tables(spark, base)
     orphan = t.entries.join(listing.marker_ids(t.markers), "snapshot_id", "left_anti")
-    return (orphan.dropDuplicates(listing.LISTING_KEY).groupBy("snapshot_id")
+    return (listing.distinct_entries(orphan).groupBy("snapshot_id")
             .agg(F.first("root").alias("root"), F.count(F.lit(1)).alias("entries")))
 
 
@@ -207,7 +207,7 @@ def top_reject_roots(spark: SparkSession, base: str) -> DataFrame:
     """The ten roots with the most rejected files in their latest complete listing."""
     t = Tables(spark, base)
     latest = common.latest_markers(t)
-    ents = common.entries_of(t, latest).dropDuplicates(listing.LISTING_KEY)
+    ents = listing.distinct_entries(common.entries_of(t, latest))
     rej = (listing.rejected_files(listing.split_names(listing.regular_files(ents)))
            .groupBy("root").agg(F.count(F.lit(1)).alias("rejected")))
     per_root = latest.select("root").join(rej, "root", "left").select(
@@ -216,3 +216,26 @@ def top_reject_roots(spark: SparkSession, base: str) -> DataFrame:
     top = per_root.orderBy(F.col("rejected").desc(), F.col("root").asc()).limit(10)
     w = Window.orderBy(F.col("rejected").desc(), F.col("root").asc())
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def share_size_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Per root and São Paulo local day: the day's last listing size and its change.
+
+    A share that suddenly holds far fewer products than the day before is
+    usually a partial copy or a wrong mount; a mirror sync would delete the
+    missing products, so this report flags it before the catalog follows.
+    """
+    from tidemark.functions import localtime
+
+    t = Tables(spark, base)
+    runs = mk.distinct_markers(t.markers).select("snapshot_id", "run_ts").distinct()
+    per = counts_for(t.markers, t.entries).join(runs, "snapshot_id").withColumn(
+        "local_date", F.to_date(localtime.to_local("run_ts")))
+    day = per.groupBy("root", "local_date").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.max_by(F.struct("regular_files", "products"), "snapshot_id").alias("_last"))
+    w = Window.partitionBy("root").orderBy("local_date")
+    return day.select(
+        "root", "local_date", "listings", F.col("_last.regular_files").alias("regular_files"),
+        F.col("_last.products").alias("products"),
+        (F.col("_last.products") - F.lag("_last.products").over(w)).alias("products_change"))

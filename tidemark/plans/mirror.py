@@ -76,7 +76,7 @@ def delete_missing(spark: SparkSession, base: str, report_path: str | None = Non
     src = common.first_mirror_source(t)
     removed = mirror.delete_missing(t.image_catalog, _snap(src), src.scope, removed=True)
     path = report_path or work_dir(spark, "reports", "delete_missing")
-    removed.write.mode("overwrite").parquet(path)
+    removed.write.parquet(path)
     log.info("delete_missing: removed rows reported at %s", path)
     return mirror.delete_missing(t.image_catalog, _snap(src), src.scope)
 
@@ -143,14 +143,14 @@ def mirror_sync_latest(spark: SparkSession, base: str, store: str | None = None,
     src = common.latest_mirror_source(t)
     staged = staging.write_staging(_snap(src), f"{report_path}/staging")
     new = mirror.mirror_sync(current, staged, scope=staged.select("root").distinct())
-    latest_ents = common.entries_of(t, src.chosen).dropDuplicates(listing.LISTING_KEY)
+    latest_ents = listing.distinct_entries(common.entries_of(t, src.chosen))
     files = listing.split_names(listing.regular_files(latest_ents))
     rejects = listing.rejected_files(files).select("snapshot_id", "root", "name", "reason")
-    rejects.write.mode("overwrite").parquet(f"{report_path}/rejected_files")
+    rejects.write.parquet(f"{report_path}/rejected_files")
     counts = (listing.accepted_counts(files, ["root"]).select("root", "accepted_files")
               .join(staged.groupBy("root").agg(F.count(F.lit(1)).alias("staged_products")),
                     "root", "left"))
-    counts.write.mode("overwrite").parquet(f"{report_path}/run_counts")
+    counts.write.parquet(f"{report_path}/run_counts")
     totals = counts.agg(F.sum("accepted_files").alias("a"),
                         F.sum("staged_products").alias("s")).first()
     log.info("mirror sync: %s accepted files, %s staged products (per root at %s/run_counts)",

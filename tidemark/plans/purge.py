@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ DRY_RUN = "dry_run"
 def latest_candidates(t: Tables) -> DataFrame:
     """Clean-up candidates of each root's latest complete listing: root, snapshot_id, name."""
     latest = common.latest_markers(t)
-    ents = common.entries_of(t, latest).dropDuplicates(listing.LISTING_KEY)
+    ents = listing.distinct_entries(common.entries_of(t, latest))
     return listing.purge_candidates(listing.regular_files(ents)).select("root", "snapshot_id",
                                                                         "name")
 
@@ -41,7 +42,7 @@ def purge_report(spark: SparkSession, base: str, report_path: str | None = None)
     t = Tables(spark, base)
     rows = latest_candidates(t).withColumn("status", F.lit(purge.WOULD_DELETE))
     path = report_path or work_dir(spark, "reports", "purge_report")
-    purge_summary(spark, base).write.mode("overwrite").parquet(path)
+    purge_summary(spark, base).write.parquet(path)
     total = spark.read.parquet(path).agg(F.sum("candidates").alias("n")).first()["n"]
     log.info("dry run: %s clean-up candidates, nothing deleted (per root at %s)", total, path)
     return rows.select("root", "snapshot_id", "name", "status")
@@ -54,15 +55,16 @@ def manifest_all_listings(t: Tables) -> DataFrame:
 
 
 def purge_folders(spark: SparkSession, folders: DataFrame, manifest: DataFrame,
-                  dry_run: bool = True, work: str | None = None) -> DataFrame:
-    """Delete the manifest's files from each root's folder; one outcome row per entry.
+                  remove: Callable[[str], None] | None = None,
+                  work: str | None = None) -> DataFrame:
+    """Remove the manifest's files from each root's folder; one outcome row per entry.
 
-    ``folders`` maps ``root`` to the ``path`` of its folder.  Logs the total
-    of candidates, deleted or not.
+    ``folders`` maps ``root`` to the ``path`` of its folder; ``remove`` removes
+    one file (``None``: dry run).  Logs the total of candidates, deleted or not.
     """
     w = work or work_dir(spark, "purge")
     m = manifest.select("root", "name").join(folders.select("root", "path"), "root")
-    out = purge.purge_files(spark, m, w, dry_run=dry_run)
+    out = purge.purge_files(spark, m, w, remove=remove)
     total = out.count()
-    log.info("purge (%s): %d candidates", "dry run" if dry_run else "delete", total)
+    log.info("purge (%s): %d candidates", "dry run" if remove is None else "delete", total)
     return out

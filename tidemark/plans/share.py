@@ -28,11 +28,11 @@ def mirror_sync_from_listing(spark: SparkSession, scanned: DataFrame, catalog: D
                              store: str | None = None, reports: str | None = None) -> DataFrame:
     """Mirror ``catalog`` to a scanned listing (``root, name, is_file, mtime``); return it published."""
     report_path = reports or work_dir(spark, "reports", "mirror_sync_from_share")
-    scanned.write.mode("overwrite").parquet(f"{report_path}/listing")
+    scanned.write.parquet(f"{report_path}/listing")
     fixed = spark.read.schema("root string, name string, is_file boolean, mtime timestamp_ntz"
                               ).parquet(f"{report_path}/listing")
     files = listing.split_names(listing.regular_files(fixed))
-    listing.rejected_files(files).select("root", "name", "reason").write.mode("overwrite") \
+    listing.rejected_files(files).select("root", "name", "reason").write \
         .parquet(f"{report_path}/rejected_files")
     recs = listing.typed_records(files).select("root", "product_id", "name", "ext", "updated_at")
     snap = dedup.latest_per_key(recs, ["root", "product_id"])

@@ -5,6 +5,10 @@ re-reads the same entries; deleting a file that is already gone counts as
 ``deleted``.  Every entry yields one outcome row (``would_delete``, ``deleted``
 or ``error`` with the failure text), and all outcomes are written at once as a
 table, so a failure is recorded instead of stopping the rest.
+
+The library never removes a file by itself: the caller passes the function
+that removes one path (for example ``os.remove``, or one that refuses paths
+outside the folders it owns).  Without it the run is a dry run.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from __future__ import annotations
 import logging
 import os
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -29,18 +33,18 @@ log = logging.getLogger("tidemark.purge")
 WOULD_DELETE, DELETED, ERROR = "would_delete", "deleted", "error"
 
 
-def _delete(dry_run: bool):
+def _delete(remove: Callable[[str], None] | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             status, error = [], []
             for path, name in zip(pdf["path"], pdf["name"]):
                 full = os.path.join(path, name)
-                if dry_run:
+                if remove is None:
                     status.append(WOULD_DELETE)
                     error.append(None)
                     continue
                 try:
-                    os.remove(full)
+                    remove(full)
                     status.append(DELETED)
                     error.append(None)
                 except FileNotFoundError:
@@ -59,20 +63,22 @@ def _delete(dry_run: bool):
 
 
 def purge_files(spark: SparkSession, manifest: DataFrame, work: str,
-                dry_run: bool = True) -> DataFrame:
-    """Delete each manifest entry; return the outcome table written at ``work``/outcomes.
+                remove: Callable[[str], None] | None = None) -> DataFrame:
+    """Remove each manifest entry with ``remove``; return the outcome table at ``work``/outcomes.
 
     ``manifest``: ``root, name`` and ``path`` (the folder holding the file,
-    visible on every executor; defaults to ``root``).  Entries are processed
-    in parallel tasks; nothing is collected to the driver.
+    visible on every executor; defaults to ``root``).  ``remove`` is called
+    with the file's full path in the tasks and must raise ``OSError`` on
+    failure; ``None`` makes a dry run.  ``work`` must be a new folder.
+    Entries are processed in parallel tasks; nothing is collected.
     """
     m = manifest.select("root", "name", (F.col("path") if "path" in manifest.columns
                                          else F.col("root")).alias("path")).distinct()
-    m.write.mode("overwrite").parquet(f"{work}/manifest")
+    m.write.parquet(f"{work}/manifest")
     fixed = spark.read.schema("root string, name string, path string").parquet(f"{work}/manifest")
-    outcomes = fixed.mapInPandas(_delete(dry_run),
+    outcomes = fixed.mapInPandas(_delete(remove),
                                  "root string, name string, status string, error string")
-    outcomes.write.mode("overwrite").parquet(f"{work}/outcomes")
+    outcomes.write.parquet(f"{work}/outcomes")
     return spark.read.schema(schemas.PURGE_OUTCOMES).parquet(f"{work}/outcomes")
 
 

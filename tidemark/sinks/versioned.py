@@ -7,8 +7,8 @@ Layout under ``path``::
 
 A version is visible only once its commit record exists.  Writers never touch
 an existing version, so a failure at any point (a task, the driver, the
-cluster) leaves readers on the previous version, and an unfinished version
-folder is simply ignored and overwritten by the next attempt.  Plain Parquet
+cluster) leaves readers on the previous version; an unfinished version
+folder is ignored by readers and skipped by the next attempt.  Plain Parquet
 cannot overwrite a path it is reading, which is why a sync writes a new
 version instead of replacing the catalog in place.
 
@@ -82,15 +82,26 @@ class VersionedTable:
             r = r.schema(schema)
         return r.parquet(self.version_path(version, table))
 
+    def _next_version(self) -> int:
+        """One past every committed version and every folder an unfinished attempt left."""
+        used = self.versions()
+        if self._fs.exists(self._root):
+            for st in self._fs.listStatus(self._root):
+                name = st.getPath().getName()
+                if name.startswith("v") and name[1:].isdigit():
+                    used.append(int(name[1:]))
+        return max(used, default=0) + 1
+
     def publish(self, tables: dict[str, DataFrame], meta: dict | None = None) -> int:
         """Write ``tables`` as the next version and commit it; return the version number.
 
         The commit record is written only after every table's write job has
         succeeded, so readers see all of the tables of this version or none.
+        Folders of earlier unfinished attempts are skipped, never overwritten.
         """
-        version = (self.latest_version() or 0) + 1
+        version = self._next_version()
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.version_path(version, name))
+            df.write.parquet(self.version_path(version, name))
         record = {"version": version, "tables": sorted(tables), **(meta or {})}
         self._fs.mkdirs(self._p("_commits"))
         out = self._fs.create(self._p(f"_commits/{version:010d}.json"), False)
