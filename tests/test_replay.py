@@ -9,9 +9,10 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.replay import mirror_replay
+from tidemark.operators.replay import mirror_replay, step_counts
 from tidemark.operators.touch import touch_replay, touch_upsert
 
 T0 = datetime(2026, 3, 1, 12, 0, 0)
@@ -39,7 +40,8 @@ def _apply_mirror(rows, snap):
     return out, events
 
 
-def _random_cases(seed=7, roots=300):
+def _random_cases(seed=7, roots=300, sticky=False):
+    """Random roots; with ``sticky`` products mostly keep their file and stay present."""
     rnd = random.Random(seed)
     catalog, snaps, steps = [], [], []
     for r in range(roots):
@@ -50,15 +52,25 @@ def _random_cases(seed=7, roots=300):
             catalog.append(row)
             if rnd.random() < 0.2:
                 catalog.append(row)
-        for seq in range(1, rnd.randint(0, 6) + 1):
+        held = {}
+        for seq in range(1, rnd.randint(0, 12 if sticky else 6) + 1):
             steps.append((root, seq))
-            for pid in rnd.sample([1, 2, 3, 4, 5, 6], rnd.randint(1, 5)):
-                snaps.append((root, seq, pid, rnd.choice(EXTS), rnd.choice(TIMES)))
+            if sticky:
+                for pid in range(1, 7):
+                    if pid not in held or rnd.random() < 0.15:
+                        held[pid] = (rnd.choice(EXTS), rnd.choice(TIMES))
+                present = [p for p in range(1, 7) if rnd.random() < 0.85] or [1]
+                for pid in present:
+                    snaps.append((root, seq, pid, *held[pid]))
+            else:
+                for pid in rnd.sample([1, 2, 3, 4, 5, 6], rnd.randint(1, 5)):
+                    snaps.append((root, seq, pid, rnd.choice(EXTS), rnd.choice(TIMES)))
     return catalog, snaps, steps
 
 
-def test_mirror_replay_equals_step_by_step(spark):
-    catalog, snaps, steps = _random_cases()
+@pytest.mark.parametrize("sticky", [False, True])
+def test_mirror_replay_equals_step_by_step(spark, sticky):
+    catalog, snaps, steps = _random_cases(sticky=sticky)
     cat_df = spark.createDataFrame(catalog, "root string, product_id bigint, ext string, "
                                             "updated_at timestamp_ntz")
     snap_df = spark.createDataFrame(snaps, "root string, seq int, product_id bigint, ext string, "
@@ -81,8 +93,12 @@ def test_mirror_replay_equals_step_by_step(spark):
     got_final = Counter(tuple(x) for x in r.final.collect())
     assert got_final == want_final
     got_counts = Counter()
-    for x in r.events.groupBy("root", "seq", "action").agg(F.sum("mult").alias("n")).collect():
-        got_counts[(x["root"], x["seq"], x["action"])] += x["n"]
+    names = {"inserts": "insert", "updates": "update", "deletes": "delete",
+             "unchanged": "unchanged"}
+    for x in step_counts(r.events, step_df).collect():
+        for col, action in names.items():
+            if x[col]:
+                got_counts[(x["root"], x["seq"], action)] += x[col]
     assert got_counts == want_counts
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tidemark.functions import names
 
 LISTING_KEY = ["snapshot_id", "name"]
+# What jobs over regular files need; leaves out ``kind`` so the scan never reads it.
+FILE_COLUMNS = ["snapshot_id", "root", "name", "is_file", "mtime"]
 
 
 def marker_ids(markers: DataFrame) -> DataFrame:
@@ -24,7 +26,8 @@ def marker_ids(markers: DataFrame) -> DataFrame:
     return markers.select("snapshot_id").distinct()
 
 
-def complete_entries(entries: DataFrame, markers: DataFrame, distinct: bool = True) -> DataFrame:
+def complete_entries(entries: DataFrame, markers: DataFrame, distinct: bool = True,
+                     columns: list[str] | None = None) -> DataFrame:
     """Entries of listings that have a marker; one row per (snapshot_id, name) if ``distinct``.
 
     Rows with the same snapshot_id and name are copies left by listing retries,
@@ -35,12 +38,18 @@ def complete_entries(entries: DataFrame, markers: DataFrame, distinct: bool = Tr
     measured size is under the broadcast threshold and shuffles it otherwise.
     """
     out = entries.join(marker_ids(markers), "snapshot_id", "left_semi")
+    if columns:
+        out = out.select(*columns)
     return distinct_entries(out) if distinct else out
 
 
-def distinct_entries(entries: DataFrame) -> DataFrame:
-    """One row per (snapshot_id, name): repeated listing rows are exact copies."""
-    return entries.distinct()
+def distinct_entries(entries: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (snapshot_id, name): repeated listing rows are exact copies.
+
+    ``columns`` (which must include snapshot_id and name) are kept; projecting
+    first lets Catalyst prune the other columns from the scan.
+    """
+    return (entries.select(*columns) if columns else entries).distinct()
 
 
 def failed_snapshots(entries: DataFrame) -> DataFrame:

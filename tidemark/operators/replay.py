@@ -31,6 +31,12 @@ windows partitioned by (root, product): one shuffle on those keys, with
 groups as small as the number of listings of one root.  Exact duplicate
 catalog rows behave identically, so they travel as one chain with a
 multiplicity and are expanded at the end.
+
+Work grows with changes, not with listings: consecutive listings in which a
+product keeps the same extension and time are collapsed into one *version*
+first (a listing identical to the previous one can only leave every row
+unchanged), and the unchanged rows of the collapsed listings are counted with
+a running sum of +/- deltas per root instead of one row per listing.
 """
 
 from __future__ import annotations
@@ -43,15 +49,18 @@ from pyspark.sql import functions as F
 from tidemark.operators.mirror import DELETE, INSERT, UNCHANGED, UPDATE, differs
 
 CHAIN = ["root", "product_id", "c_orig", "c_ext", "c_ts", "c_start"]
+EVENT_COLUMNS = ["root", "product_id", "seq", "span", "action", "old_ext", "old_updated_at",
+                 "ext", "updated_at", "mult"]
 
 
 @dataclass
 class MirrorReplay:
     """Result of a replay.
 
-    ``events``: one row per chain and applied listing it met, plus deletes:
-    ``root, product_id, seq, action, old_ext, old_updated_at, ext, updated_at, mult``
-    (``mult`` = how many identical catalog rows the event stands for).
+    ``events``: ``root, product_id, seq, span, action, old_ext, old_updated_at,
+    ext, updated_at, mult``.  An event applies ``action`` at listing ``seq``
+    and stands for ``mult`` identical catalog rows; the same rows then stay
+    unchanged for the next ``span - 1`` listings (deletes have ``span`` 1).
     ``final``: the catalog after the last listing, duplicates expanded.
     """
 
@@ -65,6 +74,27 @@ def expand(df: DataFrame, mult: str = "mult") -> DataFrame:
             .drop("_copy", mult))
 
 
+def versions(snaps: DataFrame) -> DataFrame:
+    """Collapse runs of consecutive listings with the same (ext, updated_at) per product.
+
+    Returns ``root, product_id, seq, seq_last, ext, updated_at``: the value held
+    from listing ``seq`` through ``seq_last`` without a gap.
+    """
+    w = Window.partitionBy("root", "product_id").orderBy("seq")
+    s = snaps.select("root", "product_id", "seq", "ext", "updated_at").withColumns({
+        "_pseq": F.lag("seq").over(w), "_pext": F.lag("ext").over(w),
+        "_pts": F.lag("updated_at").over(w)})
+    starts = (F.col("_pseq").isNull() | (F.col("_pseq") != F.col("seq") - 1)
+              | ~F.col("_pext").eqNullSafe(F.col("ext"))
+              | ~F.col("_pts").eqNullSafe(F.col("updated_at")))
+    s = s.withColumn("_v", F.sum(starts.cast("int")).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # ext and updated_at are constant within a version: as grouping keys they keep
+    # the aggregate hash-based (first() of a string would force a sort-based one).
+    return s.groupBy("root", "product_id", "_v", "ext", "updated_at").agg(
+        F.min("seq").alias("seq"), F.max("seq").alias("seq_last")).drop("_v")
+
+
 def mirror_replay(catalog: DataFrame, steps: DataFrame, snaps: DataFrame) -> MirrorReplay:
     """Replay applied listings over ``catalog``.
 
@@ -82,12 +112,14 @@ def mirror_replay(catalog: DataFrame, steps: DataFrame, snaps: DataFrame) -> Mir
     touched = orig.where(F.col("_M").isNotNull())
 
     by_product = Window.partitionBy("root", "product_id").orderBy("seq")
-    pres = snaps.select("root", "seq", "product_id", F.col("ext").alias("s_ext"),
-                        F.col("updated_at").alias("s_ts"))
-    pres = pres.withColumn("_grp", F.col("seq") - F.row_number().over(by_product))
-    segment = Window.partitionBy("root", "product_id", "_grp")
+    pres = versions(snaps).select("root", "product_id", "seq", "seq_last",
+                                  F.col("ext").alias("s_ext"), F.col("updated_at").alias("s_ts"))
+    gap = F.coalesce(F.col("seq") != F.lag("seq_last").over(by_product) + 1, F.lit(True))
+    pres = pres.withColumn("_seg", F.sum(gap.cast("int")).over(
+        by_product.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    segment = Window.partitionBy("root", "product_id", "_seg")
     pres = (pres.withColumn("seg_start", F.min("seq").over(segment))
-            .withColumn("seg_end", F.max("seq").over(segment)).drop("_grp"))
+            .withColumn("seg_end", F.max("seq_last").over(segment)).drop("_seg"))
 
     orig_keys = (touched.where(F.col("product_id").isNotNull())
                  .select("root", "product_id").distinct().withColumn("_has_orig", F.lit(True)))
@@ -104,7 +136,8 @@ def mirror_replay(catalog: DataFrame, steps: DataFrame, snaps: DataFrame) -> Mir
                     .withColumns({"c_orig": F.lit(False), "c_ext": F.lit(None).cast("string"),
                                   "c_ts": F.lit(None).cast("timestamp_ntz"),
                                   "c_start": F.col("seg_start"), "mult": F.lit(1).cast("bigint")}))
-    cols = ["root", "product_id", "seq", "s_ext", "s_ts", "seg_end", "_M", "mult", *CHAIN[2:]]
+    cols = ["root", "product_id", "seq", "seq_last", "s_ext", "s_ts", "seg_end", "_M", "mult",
+            *CHAIN[2:]]
     chain_steps = orig_steps.select(*cols).unionByName(insert_steps.select(*cols))
 
     w_all = Window.partitionBy(*CHAIN)
@@ -143,28 +176,57 @@ def mirror_replay(catalog: DataFrame, steps: DataFrame, snaps: DataFrame) -> Mir
               .when(F.col("_tb") | within_run_update, F.lit(UPDATE))
               .otherwise(F.lit(UNCHANGED)))
     x = x.withColumn("action", action)
-    step_events = x.select("root", "product_id", "seq", "action", "old_ext", "old_updated_at",
-                           F.col("v_ext").alias("ext"), F.col("v_ts").alias("updated_at"),
-                           "mult", "seg_end", "_M")
+    step_events = x.select("root", "product_id", "seq",
+                           (F.col("seq_last") - F.col("seq") + 1).alias("span"), "action",
+                           "old_ext", "old_updated_at", F.col("v_ext").alias("ext"),
+                           F.col("v_ts").alias("updated_at"), "mult", "seq_last", "seg_end", "_M")
 
-    last = step_events.where(F.col("seq") == F.col("seg_end"))
+    last = step_events.where(F.col("seq_last") == F.col("seg_end"))
     chain_deletes = last.where(F.col("seg_end") < F.col("_M")).select(
-        "root", "product_id", (F.col("seq") + 1).alias("seq"), F.lit(DELETE).alias("action"),
-        F.col("ext").alias("old_ext"), F.col("updated_at").alias("old_updated_at"),
-        "ext", "updated_at", "mult")
+        "root", "product_id", (F.col("seg_end") + 1).alias("seq"), F.lit(1).alias("span"),
+        F.lit(DELETE).alias("action"), F.col("ext").alias("old_ext"),
+        F.col("updated_at").alias("old_updated_at"), "ext", "updated_at", "mult")
     absent_first = touched.join(
         pres.where(F.col("seg_start") == 1).select("root", "product_id").distinct(),
         ["root", "product_id"], "left_anti")
     early_deletes = absent_first.select(
-        "root", "product_id", F.lit(1).alias("seq"), F.lit(DELETE).alias("action"),
-        F.col("ext").alias("old_ext"), F.col("updated_at").alias("old_updated_at"),
-        "ext", "updated_at", "mult")
-    ev_cols = ["root", "product_id", "seq", "action", "old_ext", "old_updated_at",
-               "ext", "updated_at", "mult"]
-    events = (step_events.select(*ev_cols).unionByName(chain_deletes.select(*ev_cols))
-              .unionByName(early_deletes.select(*ev_cols)))
+        "root", "product_id", F.lit(1).alias("seq"), F.lit(1).alias("span"),
+        F.lit(DELETE).alias("action"), F.col("ext").alias("old_ext"),
+        F.col("updated_at").alias("old_updated_at"), "ext", "updated_at", "mult")
+    events = (step_events.select(*EVENT_COLUMNS).unionByName(chain_deletes.select(*EVENT_COLUMNS))
+              .unionByName(early_deletes.select(*EVENT_COLUMNS)))
 
     survivors = last.where(F.col("seg_end") == F.col("_M")).select(
         "root", "product_id", "ext", "updated_at", "mult")
     final = expand(survivors.unionByName(untouched))
     return MirrorReplay(events=events, final=final)
+
+
+def step_counts(events: DataFrame, steps: DataFrame) -> DataFrame:
+    """Catalog rows inserted, updated, deleted and left unchanged per applied listing.
+
+    One row per ``steps`` row (root, seq).  Rows covered by an event's
+    ``span`` count as unchanged at each later listing; they are added as +mult
+    at ``seq + 1`` and -mult at ``seq + span`` and summed cumulatively per
+    root, so no per-listing rows are materialised.
+    """
+    direct = events.groupBy("root", "seq").agg(
+        *[F.sum(F.when(F.col("action") == a, F.col("mult")).otherwise(0)).alias(n)
+          for a, n in [(INSERT, "inserts"), (UPDATE, "updates"), (DELETE, "deletes"),
+                       (UNCHANGED, "_unchanged_here")]])
+    spans = events.where(F.col("span") > 1)
+    deltas = (spans.select("root", (F.col("seq") + 1).alias("seq"), F.col("mult").alias("_d"))
+              .unionByName(spans.select("root", (F.col("seq") + F.col("span")).alias("seq"),
+                                        (-F.col("mult")).alias("_d")))
+              .groupBy("root", "seq").agg(F.sum("_d").alias("_d")))
+    per_root = Window.partitionBy("root").orderBy("seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    j = (steps.select("root", "seq").join(direct, ["root", "seq"], "left")
+         .join(deltas, ["root", "seq"], "left")
+         .withColumn("_carried", F.sum(F.coalesce(F.col("_d"), F.lit(0))).over(per_root)))
+    return j.select(
+        "root", "seq",
+        *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k)
+          for k in ["inserts", "updates", "deletes"]],
+        (F.coalesce(F.col("_unchanged_here"), F.lit(0)) + F.col("_carried")).cast("bigint")
+        .alias("unchanged"))

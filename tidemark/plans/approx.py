@@ -33,7 +33,7 @@ def approx_file_age_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Median and 90th-percentile file age (seconds) in each root's latest listing."""
     t = Tables(spark, base)
     latest = common.latest_markers(t)
-    ents = listing.distinct_entries(common.entries_of(t, latest))
+    ents = listing.distinct_entries(common.entries_of(t, latest), listing.FILE_COLUMNS)
     recs = common.records_of(ents).where(F.col("updated_at").isNotNull())
     aged = recs.join(latest.select("snapshot_id", "run_ts"), "snapshot_id").withColumn(
         "age", F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.col("run_ts"))
@@ -50,6 +50,7 @@ def approx_top_extensions(spark: SparkSession, base: str, k: int = 5) -> DataFra
     merge); only the final top-``k`` is a limit, which is the report itself.
     """
     t = Tables(spark, base)
-    recs = listing.typed_records(listing.regular_files(common.complete(t)))
+    recs = listing.typed_records(listing.regular_files(
+        common.complete(t, columns=listing.FILE_COLUMNS)))
     counts = recs.groupBy("ext").agg(F.count(F.lit(1)).cast("double").alias("files_estimate"))
     return counts.orderBy(F.col("files_estimate").desc(), F.col("ext").asc_nulls_last()).limit(k)

@@ -34,9 +34,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def complete(t: Tables, distinct: bool = True) -> DataFrame:
-    """Entries of listings with a marker (one row per snapshot_id and name)."""
-    return listing.complete_entries(t.entries, t.markers, distinct=distinct)
+def complete(t: Tables, distinct: bool = True, columns: list[str] | None = None) -> DataFrame:
+    """Entries of listings with a marker (one row per snapshot_id and name if ``distinct``)."""
+    return listing.complete_entries(t.entries, t.markers, distinct=distinct, columns=columns)
 
 
 def failed_ids(t: Tables) -> DataFrame:
@@ -123,7 +123,8 @@ def first_mirror_source(t: Tables) -> Source:
 
 def touch_batch(t: Tables, chosen: DataFrame) -> DataFrame:
     """Distinct regular files of the chosen touch listings as (root, name, stem, ext, run_ts)."""
-    ents = listing.distinct_entries(entries_of(t, chosen))
+    ents = listing.distinct_entries(entries_of(t, chosen), ["snapshot_id", "root", "name",
+                                                             "is_file"])
     files = listing.split_names(listing.regular_files(ents))
     return materialize(files.join(chosen.select("snapshot_id", "run_ts"), "snapshot_id").select(
         "root", "snapshot_id", "name", "stem", "ext", "run_ts"))

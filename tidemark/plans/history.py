@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import localtime
 from tidemark.operators import markers as mk
-from tidemark.operators.mirror import DELETE, INSERT, UNCHANGED, UPDATE
-from tidemark.operators.replay import MirrorReplay, expand, mirror_replay
+from tidemark.operators.mirror import UPDATE
+from tidemark.operators.replay import MirrorReplay, expand, mirror_replay, step_counts
 from tidemark.operators import listing
 from tidemark.plans import common
 from tidemark.sources.tables import Tables
@@ -68,17 +68,10 @@ def mirror_stream_result(spark: SparkSession, base: str) -> DataFrame:
     return mirror_stream_replay(Tables(spark, base))[1].final
 
 
-def _counts(events: DataFrame) -> DataFrame:
-    return events.groupBy("root", "seq").agg(
-        *[F.sum(F.when(F.col("action") == a, F.col("mult")).otherwise(0)).alias(n)
-          for a, n in [(INSERT, "inserts"), (UPDATE, "updates"), (DELETE, "deletes"),
-                       (UNCHANGED, "unchanged")]])
-
-
 def snapshot_change_counts(spark: SparkSession, base: str) -> DataFrame:
     """Inserts, updates, deletes and unchanged rows for each listing the mirror stream applied."""
     a, r = mirror_stream_replay(Tables(spark, base))
-    c = a.steps.join(_counts(r.events), ["root", "seq"], "left")
+    c = a.steps.join(step_counts(r.events, a.steps), ["root", "seq"], "left")
     return c.select("snapshot_id", "root",
                     *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k)
                       for k in ["inserts", "updates", "deletes", "unchanged"]])
@@ -87,7 +80,7 @@ def snapshot_change_counts(spark: SparkSession, base: str) -> DataFrame:
 def daily_change_volume(spark: SparkSession, base: str) -> DataFrame:
     """Mirror stream inserts, updates and deletes per São Paulo local day of the run."""
     a, r = mirror_stream_replay(Tables(spark, base))
-    c = a.steps.join(_counts(r.events), ["root", "seq"], "left").withColumn(
+    c = a.steps.join(step_counts(r.events, a.steps), ["root", "seq"], "left").withColumn(
         "local_date", F.to_date(localtime.to_local("run_ts")))
     return c.groupBy("local_date").agg(
         *[F.coalesce(F.sum(k), F.lit(0)).cast("bigint").alias(k)
@@ -124,8 +117,7 @@ def product_image_history(spark: SparkSession, base: str) -> DataFrame:
               | ~F.col("_prev_ts").eqNullSafe(F.col("updated_at")))
     s = s.withColumn("_version", F.sum(starts.cast("int")).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    v = s.groupBy("root", "product_id", "_version").agg(
-        F.first("ext").alias("ext"), F.first("updated_at").alias("updated_at"),
+    v = s.groupBy("root", "product_id", "_version", "ext", "updated_at").agg(
         F.min("seq").alias("_first"), F.max("seq").alias("_last"))
     runs = a.steps.select("root", "seq", "run_ts")
     v = (v.join(runs.select("root", F.col("seq").alias("_first"),

@@ -18,13 +18,14 @@ from tidemark.sources.tables import Tables
 
 def _files(t: Tables) -> DataFrame:
     """Distinct regular files of complete listings, with stem and ext."""
-    return listing.split_names(listing.regular_files(common.complete(t)))
+    return listing.split_names(listing.regular_files(common.complete(t, columns=listing.FILE_COLUMNS)))
 
 
 def regular_files(spark: SparkSession, base: str) -> DataFrame:
     """Regular files and links to files of every complete listing."""
     t = Tables(spark, base)
-    return listing.regular_files(common.complete(t)).select("snapshot_id", "root", "name", "mtime")
+    files = listing.regular_files(common.complete(t, columns=listing.FILE_COLUMNS))
+    return files.select("snapshot_id", "root", "name", "mtime")
 
 
 def split_names(spark: SparkSession, base: str) -> DataFrame:
@@ -116,7 +117,7 @@ def counts_for(markers: DataFrame, entries: DataFrame) -> DataFrame:
     """Run counts for the given marker rows (snapshot_id, root); zeros when no entries."""
     ids = markers.select("snapshot_id", "root").distinct()
     ents = entries.join(ids.select("snapshot_id"), "snapshot_id", "left_semi")
-    c = _listing_counts(listing.distinct_entries(ents))
+    c = _listing_counts(listing.distinct_entries(ents, ["snapshot_id", "name", "is_file"]))
     out = ids.join(c, "snapshot_id", "left")
     return out.select("snapshot_id", "root",
                       *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k) for k in COUNT_COLUMNS])
@@ -132,7 +133,8 @@ def future_mtime_files(spark: SparkSession, base: str) -> DataFrame:
     """Regular files modified after the run time of the listing that saw them."""
     t = Tables(spark, base)
     runs = mk.distinct_markers(t.markers).select("snapshot_id", "run_ts").distinct()
-    files = (listing.regular_files(common.complete(t)).where(F.col("mtime").isNotNull())
+    files = (listing.regular_files(common.complete(t, columns=listing.FILE_COLUMNS))
+             .where(F.col("mtime").isNotNull())
              .join(runs, "snapshot_id"))
     ahead = files.where(F.col("mtime") > F.col("run_ts"))
     return ahead.select("snapshot_id", "root", "name", "mtime", "run_ts",
@@ -154,8 +156,10 @@ def orphan_listings(spark: SparkSession, base: str) -> DataFrame:
     """Listings written but never completed (no marker); sync jobs must not apply them."""
     t = Tables(spark, base)
     orphan = t.entries.join(listing.marker_ids(t.markers), "snapshot_id", "left_anti")
-    return (listing.distinct_entries(orphan).groupBy("snapshot_id")
-            .agg(F.first("root").alias("root"), F.count(F.lit(1)).alias("entries")))
+    # A snapshot_id belongs to one root, so root is a grouping key, not an aggregate.
+    return (listing.distinct_entries(orphan, ["snapshot_id", "root", "name"])
+            .groupBy("snapshot_id", "root")
+            .agg(F.count(F.lit(1)).alias("entries")))
 
 
 def product_presence_span(spark: SparkSession, base: str) -> DataFrame:
@@ -174,7 +178,7 @@ def root_inventory_summary(spark: SparkSession, base: str) -> DataFrame:
     """Each root's listing history: listings, failed, empty, and its latest listing."""
     t = Tables(spark, base)
     ids = mk.distinct_markers(t.markers).select("snapshot_id", "root").distinct()
-    ents = common.complete(t)
+    ents = common.complete(t, columns=listing.FILE_COLUMNS)
     per = ents.groupBy("snapshot_id").agg(
         F.max(F.col("is_file") & F.col("mtime").isNull()).alias("_failed"))
     acc = listing.with_acceptance(listing.split_names(listing.regular_files(ents)))
@@ -207,7 +211,7 @@ def top_reject_roots(spark: SparkSession, base: str) -> DataFrame:
     """The ten roots with the most rejected files in their latest complete listing."""
     t = Tables(spark, base)
     latest = common.latest_markers(t)
-    ents = listing.distinct_entries(common.entries_of(t, latest))
+    ents = listing.distinct_entries(common.entries_of(t, latest), listing.FILE_COLUMNS)
     rej = (listing.rejected_files(listing.split_names(listing.regular_files(ents)))
            .groupBy("root").agg(F.count(F.lit(1)).alias("rejected")))
     per_root = latest.select("root").join(rej, "root", "left").select(

@@ -143,7 +143,7 @@ def mirror_sync_latest(spark: SparkSession, base: str, store: str | None = None,
     src = common.latest_mirror_source(t)
     staged = staging.write_staging(_snap(src), f"{report_path}/staging")
     new = mirror.mirror_sync(current, staged, scope=staged.select("root").distinct())
-    latest_ents = listing.distinct_entries(common.entries_of(t, src.chosen))
+    latest_ents = listing.distinct_entries(common.entries_of(t, src.chosen), listing.FILE_COLUMNS)
     files = listing.split_names(listing.regular_files(latest_ents))
     rejects = listing.rejected_files(files).select("snapshot_id", "root", "name", "reason")
     rejects.write.parquet(f"{report_path}/rejected_files")

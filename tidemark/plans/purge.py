@@ -22,7 +22,7 @@ DRY_RUN = "dry_run"
 def latest_candidates(t: Tables) -> DataFrame:
     """Clean-up candidates of each root's latest complete listing: root, snapshot_id, name."""
     latest = common.latest_markers(t)
-    ents = listing.distinct_entries(common.entries_of(t, latest))
+    ents = listing.distinct_entries(common.entries_of(t, latest), listing.FILE_COLUMNS)
     return listing.purge_candidates(listing.regular_files(ents)).select("root", "snapshot_id",
                                                                         "name")
 
@@ -50,7 +50,7 @@ def purge_report(spark: SparkSession, base: str, report_path: str | None = None)
 
 def manifest_all_listings(t: Tables) -> DataFrame:
     """Distinct (root, name) of clean-up candidates in any complete listing of the root."""
-    files = listing.regular_files(common.complete(t))
+    files = listing.regular_files(common.complete(t, columns=listing.FILE_COLUMNS))
     return listing.purge_candidates(files).select("root", "name").distinct()
 
 

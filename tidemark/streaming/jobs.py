@@ -126,7 +126,7 @@ def _append_stream(spark, name, base, markers, store, checkpoint, files_per_trig
 
 
 def _purge_rows(t: Tables, qual: DataFrame) -> DataFrame:
-    ents = listing.distinct_entries(common.entries_of(t, qual))
+    ents = listing.distinct_entries(common.entries_of(t, qual), listing.FILE_COLUMNS)
     return listing.purge_candidates(listing.regular_files(ents)).select("root", "name",
                                                                         "snapshot_id")
 
@@ -147,7 +147,7 @@ def purge_stream(spark: SparkSession, base: str, markers: str | None = None,
 
 def _reject_rows(t: Tables, qual: DataFrame) -> DataFrame:
     m = mk.of_mode(qual, t.roots, common.MIRROR)
-    ents = listing.distinct_entries(common.entries_of(t, m))
+    ents = listing.distinct_entries(common.entries_of(t, m), listing.FILE_COLUMNS)
     return listing.rejected_files(listing.split_names(listing.regular_files(ents))).select(
         "snapshot_id", "root", "name", "reason")
 
