@@ -65,15 +65,21 @@ def latest_per_key(spark: SparkSession, base: str) -> DataFrame:
 
 
 def multi_file_products(spark: SparkSession, base: str) -> DataFrame:
-    """Products with several accepted files in one listing, and the file that wins."""
+    """Products with several accepted files in one listing, and the file that wins.
+
+    One window over (snapshot_id, product_id) gives the file count, the distinct
+    extensions and the winner in a single shuffle.
+    """
     t = Tables(spark, base)
     recs = listing.typed_records(_files(t))
-    counts = (recs.groupBy("snapshot_id", "product_id")
-              .agg(F.count(F.lit(1)).alias("files"), F.count_distinct("ext").alias("extensions"))
-              .where(F.col("files") >= 2))
-    chosen = dedup.latest_per_key(recs.select("snapshot_id", "root", "product_id", "name",
-                                              "updated_at"), ["snapshot_id", "product_id"])
-    return counts.join(chosen, ["snapshot_id", "product_id"]).select(
+    group = Window.partitionBy("snapshot_id", "product_id")
+    ranked = group.orderBy(F.col("updated_at").desc_nulls_last(), F.col("name").asc())
+    out = recs.select("snapshot_id", "root", "product_id", "name", "ext", "updated_at").withColumns({
+        "files": F.count(F.lit(1)).over(group),
+        "extensions": F.size(F.collect_set("ext").over(group)).cast("bigint"),
+        "_rank": F.row_number().over(ranked),
+    })
+    return out.where((F.col("files") >= 2) & (F.col("_rank") == 1)).select(
         "snapshot_id", "root", "product_id", "files", "extensions",
         F.col("name").alias("chosen_name"))
 
