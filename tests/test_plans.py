@@ -8,6 +8,8 @@ from tidemark.sources.tables import Tables
 
 
 def plan_of(df) -> str:
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -15,7 +17,17 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     p = plan_of(listings.typed_records(spark, data_dir("sf0.001")))
     scans = [line for line in p.splitlines() if "dir_entries" in line]
     assert scans and all("kind" not in s for s in scans), scans
-    assert "PushedFilters: [IsNotNull(is_file), EqualTo(is_file,true)" in p
+    pushed = [line for line in p.splitlines() if "PushedFilters" in line and "dir_entries" in line]
+    assert pushed and all("EqualTo(is_file,true)" in s and "snapshot_id" in s for s in pushed), pushed
+
+
+def test_latest_listing_jobs_push_listing_ids_into_the_scan(spark):
+    p = plan_of(mirror.mirror_change_plan(spark, data_dir("sf0.001")))
+    assert "dir_entries" not in p  # the snapshot was materialised once
+    t = Tables(spark, data_dir("sf0.001"))
+    ents = common.entries_of(t, common.latest_markers(t))
+    scan = [line for line in plan_of(ents).splitlines() if "PushedFilters" in line]
+    assert scan and "In(snapshot_id" in scan[0], scan
 
 
 def test_newest_file_limits_rows_before_the_shuffle(spark):

@@ -26,6 +26,26 @@ def marker_ids(markers: DataFrame) -> DataFrame:
     return markers.select("snapshot_id").distinct()
 
 
+# Largest id list turned into a pushed-down IN filter; beyond it a semi-join is used.
+MAX_PUSHED_IDS = 10_000
+
+
+def entries_for(entries: DataFrame, ids: DataFrame, max_ids: int = MAX_PUSHED_IDS) -> DataFrame:
+    """Entries of the listings in ``ids`` (a ``snapshot_id`` column).
+
+    Listing ids come from the marker table, far smaller than the entries.  Up
+    to ``max_ids`` of them become a literal ``snapshot_id IN (...)`` filter that
+    reaches the Parquet scan, so row groups and partitions of other listings
+    are skipped (a listing's rows are stored together).  At most
+    ``max_ids + 1`` ids are fetched to decide; a larger set is joined instead.
+    """
+    wanted = ids.select("snapshot_id").distinct()
+    found = [r[0] for r in wanted.limit(max_ids + 1).collect()]
+    if len(found) <= max_ids:
+        return entries.where(F.col("snapshot_id").isin(found))
+    return entries.join(wanted, "snapshot_id", "left_semi")
+
+
 def complete_entries(entries: DataFrame, markers: DataFrame, distinct: bool = True,
                      columns: list[str] | None = None) -> DataFrame:
     """Entries of listings that have a marker; one row per (snapshot_id, name) if ``distinct``.
@@ -34,10 +54,9 @@ def complete_entries(entries: DataFrame, markers: DataFrame, distinct: bool = Tr
     so a plain ``distinct`` keeps one row per (snapshot_id, name).  It plans as
     a hash aggregate on the row itself, cheaper than ``dropDuplicates`` on the
     key, whose ``first()`` of string columns forces a sort-based aggregate.
-    The marker side is one row per listing; Spark broadcasts it when its
-    measured size is under the broadcast threshold and shuffles it otherwise.
+    Listings are selected with :func:`entries_for`.
     """
-    out = entries.join(marker_ids(markers), "snapshot_id", "left_semi")
+    out = entries_for(entries, marker_ids(markers))
     if columns:
         out = out.select(*columns)
     return distinct_entries(out) if distinct else out

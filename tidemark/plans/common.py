@@ -45,8 +45,8 @@ def failed_ids(t: Tables) -> DataFrame:
 
 
 def entries_of(t: Tables, chosen: DataFrame) -> DataFrame:
-    """Entries of the chosen listings (``chosen`` has one row per snapshot_id)."""
-    return t.entries.join(chosen.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
+    """Entries of the chosen listings (``chosen`` has a snapshot_id column)."""
+    return listing.entries_for(t.entries, chosen)
 
 
 def records_of(entries: DataFrame) -> DataFrame:

@@ -122,7 +122,7 @@ COUNT_COLUMNS = ["entries", "regular_files", "accepted_files", "rejected_files",
 def counts_for(markers: DataFrame, entries: DataFrame) -> DataFrame:
     """Run counts for the given marker rows (snapshot_id, root); zeros when no entries."""
     ids = markers.select("snapshot_id", "root").distinct()
-    ents = entries.join(ids.select("snapshot_id"), "snapshot_id", "left_semi")
+    ents = listing.entries_for(entries, ids)
     c = _listing_counts(listing.distinct_entries(ents, ["snapshot_id", "name", "is_file"]))
     out = ids.join(c, "snapshot_id", "left")
     return out.select("snapshot_id", "root",
