@@ -1,5 +1,7 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
+import re
+
 import pytest
 
 from tests.conftest import data_dir
@@ -47,3 +49,23 @@ def test_sync_reads_the_materialised_snapshot_not_the_entries(spark):
     src = common.latest_mirror_source(t)
     p = plan_of(mirror.mirror.mirror_sync(t.image_catalog, src.snapshot, scope=src.scope))
     assert "dir_entries" not in p
+
+
+def test_partitioned_entries_are_pruned_to_the_chosen_listings(spark, scratch):
+    import os
+
+    src = data_dir("sf0.001")
+    base = os.path.join(scratch, "partitioned")
+    os.makedirs(base)
+    for name in ("share_roots", "snapshot_markers", "image_catalog", "touch_catalog"):
+        os.symlink(os.path.join(src, f"{name}.parquet"), os.path.join(base, f"{name}.parquet"))
+    (Tables(spark, src).entries.write.partitionBy("snapshot_id")
+     .parquet(os.path.join(base, "dir_entries.parquet")))
+    t = Tables(spark, base)
+    ents = common.entries_of(t, common.latest_markers(t))
+    scan = [line for line in plan_of(ents).splitlines() if "PartitionFilters" in line]
+    # Spark prints a short IN list as "IN (...)" and a long one as "INSET ...".
+    assert scan and re.search(r"PartitionFilters: \[[^\]]*snapshot_id#\d+L IN(SET | \()", scan[0])
+    same = Tables(spark, src)
+    want = common.entries_of(same, common.latest_markers(same))
+    assert ents.count() == want.count() > 0

@@ -4,6 +4,7 @@ import os
 import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -34,14 +35,16 @@ def _split_markers(spark, base, folder, parts):
     return paths
 
 
-def test_mirror_stream_equals_batch_replay(spark):
-    base = data_dir("sf0.01")
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_mirror_stream_equals_batch_replay(spark, dataset):
+    base = data_dir(dataset)
     got = jobs.mirror_sync_stream(spark, base)
     assert _rows(got) == _rows(history.mirror_stream_result(spark, base))
 
 
-def test_touch_stream_equals_batch_replay(spark):
-    base = data_dir("sf0.01")
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_touch_stream_equals_batch_replay(spark, dataset):
+    base = data_dir(dataset)
     got = jobs.touch_sync_stream(spark, base)
     assert _rows(got) == _rows(touch.touch_stream_result(spark, base))
 
