@@ -121,24 +121,28 @@ def mirror_replay(catalog: DataFrame, steps: DataFrame, snaps: DataFrame) -> Mir
     pres = (pres.withColumn("seg_start", F.min("seq").over(segment))
             .withColumn("seg_end", F.max("seq_last").over(segment)).drop("_seg"))
 
-    orig_keys = (touched.where(F.col("product_id").isNotNull())
-                 .select("root", "product_id").distinct().withColumn("_has_orig", F.lit(True)))
-    pres = pres.join(orig_keys, ["root", "product_id"], "left")
-    from_orig = F.coalesce(F.col("_has_orig"), F.lit(False)) & (F.col("seg_start") == 1)
-
-    orig_steps = (touched.where(F.col("product_id").isNotNull())
-                  .select("root", "product_id", F.col("ext").alias("c_ext"),
-                          F.col("updated_at").alias("c_ts"), "mult", "_M")
-                  .join(pres.where(from_orig).drop("_has_orig"), ["root", "product_id"], "inner")
-                  .withColumns({"c_orig": F.lit(True), "c_start": F.lit(0)}))
-    insert_steps = (pres.where(~from_orig).drop("_has_orig")
-                    .join(m, "root", "inner")
-                    .withColumns({"c_orig": F.lit(False), "c_ext": F.lit(None).cast("string"),
-                                  "c_ts": F.lit(None).cast("timestamp_ntz"),
-                                  "c_start": F.col("seg_start"), "mult": F.lit(1).cast("bigint")}))
-    cols = ["root", "product_id", "seq", "seq_last", "s_ext", "s_ts", "seg_end", "_M", "mult",
-            *CHAIN[2:]]
-    chain_steps = orig_steps.select(*cols).unionByName(insert_steps.select(*cols))
+    # One full outer join splits the work into chains: an original row matched
+    # with the versions of its product's first segment (present in listing 1)
+    # is an original chain; other versions start inserted chains; original rows
+    # with no match (absent from listing 1, NULL keys included) are deleted at
+    # listing 1.  All three kinds then flow through the same window pass.
+    o = touched.select(F.col("root").alias("o_root"), F.col("product_id").alias("o_pid"),
+                       F.col("ext").alias("c_ext"), F.col("updated_at").alias("c_ts"),
+                       F.col("mult").alias("o_mult"))
+    match = ((F.col("root") == F.col("o_root")) & (F.col("product_id") == F.col("o_pid"))
+             & (F.col("seg_start") == 1))
+    j = pres.join(o, match, "full_outer")
+    is_orig = F.col("o_root").isNotNull()
+    chain_steps = j.select(
+        F.coalesce(F.col("root"), F.col("o_root")).alias("root"),
+        F.when(F.col("root").isNotNull(), F.col("product_id")).otherwise(F.col("o_pid"))
+        .alias("product_id"),
+        "seq", "seq_last", "s_ext", "s_ts", "seg_end",
+        is_orig.alias("c_orig"), "c_ext", "c_ts",
+        F.when(is_orig, F.lit(0)).otherwise(F.col("seg_start")).alias("c_start"),
+        F.coalesce(F.col("o_mult"), F.lit(1).cast("bigint")).alias("mult"),
+        F.col("root").isNull().alias("_only_orig"),
+    ).join(m, "root", "inner")
 
     w_all = Window.partitionBy(*CHAIN)
     w = Window.partitionBy(*CHAIN).orderBy("seq")
@@ -176,28 +180,33 @@ def mirror_replay(catalog: DataFrame, steps: DataFrame, snaps: DataFrame) -> Mir
               .when(F.col("_tb") | within_run_update, F.lit(UPDATE))
               .otherwise(F.lit(UNCHANGED)))
     x = x.withColumn("action", action)
-    step_events = x.select("root", "product_id", "seq",
-                           (F.col("seq_last") - F.col("seq") + 1).alias("span"), "action",
-                           "old_ext", "old_updated_at", F.col("v_ext").alias("ext"),
-                           F.col("v_ts").alias("updated_at"), "mult", "seq_last", "seg_end", "_M")
-
-    last = step_events.where(F.col("seq_last") == F.col("seg_end"))
-    chain_deletes = last.where(F.col("seg_end") < F.col("_M")).select(
-        "root", "product_id", (F.col("seg_end") + 1).alias("seq"), F.lit(1).alias("span"),
-        F.lit(DELETE).alias("action"), F.col("ext").alias("old_ext"),
-        F.col("updated_at").alias("old_updated_at"), "ext", "updated_at", "mult")
-    absent_first = touched.join(
-        pres.where(F.col("seg_start") == 1).select("root", "product_id").distinct(),
-        ["root", "product_id"], "left_anti")
-    early_deletes = absent_first.select(
-        "root", "product_id", F.lit(1).alias("seq"), F.lit(1).alias("span"),
-        F.lit(DELETE).alias("action"), F.col("ext").alias("old_ext"),
-        F.col("updated_at").alias("old_updated_at"), "ext", "updated_at", "mult")
-    events = (step_events.select(*EVENT_COLUMNS).unionByName(chain_deletes.select(*EVENT_COLUMNS))
-              .unionByName(early_deletes.select(*EVENT_COLUMNS)))
-
-    survivors = last.where(F.col("seg_end") == F.col("_M")).select(
-        "root", "product_id", "ext", "updated_at", "mult")
+
+    # Each step yields its event; a chain's last step before a gap also yields
+    # the delete at the next listing.  One explode keeps this a single pass over
+    # the window results instead of a second branch that would recompute them.
+    step = F.struct(F.col("seq").alias("seq"),
+                    (F.col("seq_last") - F.col("seq") + 1).cast("int").alias("span"),
+                    F.col("action").alias("action"), F.col("old_ext").alias("old_ext"),
+                    F.col("old_updated_at").alias("old_updated_at"),
+                    F.col("v_ext").alias("ext"), F.col("v_ts").alias("updated_at"))
+    delete = F.struct((F.col("seg_end") + 1).alias("seq"), F.lit(1).alias("span"),
+                      F.lit(DELETE).alias("action"), F.col("v_ext").alias("old_ext"),
+                      F.col("v_ts").alias("old_updated_at"), F.col("v_ext").alias("ext"),
+                      F.col("v_ts").alias("updated_at"))
+    is_last = F.col("seq_last") == F.col("seg_end")
+    dies = is_last & (F.col("seg_end") < F.col("_M"))
+    early = F.struct(F.lit(1).alias("seq"), F.lit(1).alias("span"),
+                     F.lit(DELETE).alias("action"), F.col("c_ext").alias("old_ext"),
+                     F.col("c_ts").alias("old_updated_at"), F.col("c_ext").alias("ext"),
+                     F.col("c_ts").alias("updated_at"))
+    emitted = (F.when(F.col("_only_orig"), F.array(early))
+               .when(dies, F.array(step, delete)).otherwise(F.array(step)))
+    events = (x.select("root", "product_id", "mult", F.explode(emitted).alias("_e"))
+              .select("root", "product_id", "_e.*", "mult").select(*EVENT_COLUMNS))
+
+    survivors = x.where(~F.col("_only_orig") & is_last & (F.col("seg_end") == F.col("_M"))).select(
+        "root", "product_id", F.col("v_ext").alias("ext"), F.col("v_ts").alias("updated_at"),
+        "mult")
     final = expand(survivors.unionByName(untouched))
     return MirrorReplay(events=events, final=final)
 
@@ -206,27 +215,34 @@ def step_counts(events: DataFrame, steps: DataFrame) -> DataFrame:
     """Catalog rows inserted, updated, deleted and left unchanged per applied listing.
 
     One row per ``steps`` row (root, seq).  Rows covered by an event's
-    ``span`` count as unchanged at each later listing; they are added as +mult
-    at ``seq + 1`` and -mult at ``seq + span`` and summed cumulatively per
-    root, so no per-listing rows are materialised.
+    ``span`` count as unchanged at each later listing; each event contributes
+    +mult at ``seq + 1`` and -mult at ``seq + span``, summed cumulatively per
+    root, so no per-listing rows are materialised.  One explode and one
+    aggregate read the events once.
     """
-    direct = events.groupBy("root", "seq").agg(
-        *[F.sum(F.when(F.col("action") == a, F.col("mult")).otherwise(0)).alias(n)
-          for a, n in [(INSERT, "inserts"), (UPDATE, "updates"), (DELETE, "deletes"),
-                       (UNCHANGED, "_unchanged_here")]])
-    spans = events.where(F.col("span") > 1)
-    deltas = (spans.select("root", (F.col("seq") + 1).alias("seq"), F.col("mult").alias("_d"))
-              .unionByName(spans.select("root", (F.col("seq") + F.col("span")).alias("seq"),
-                                        (-F.col("mult")).alias("_d")))
-              .groupBy("root", "seq").agg(F.sum("_d").alias("_d")))
+    zero = F.lit(0).cast("bigint")
+
+    def count(action: str):
+        return F.when(F.col("action") == action, F.col("mult")).otherwise(zero)
+
+    carried = F.when(F.col("span") > 1, F.col("mult")).otherwise(zero)
+    parts = F.array(
+        F.struct(F.col("seq").alias("seq"), count(INSERT).alias("i"), count(UPDATE).alias("u"),
+                 count(DELETE).alias("d"), count(UNCHANGED).alias("n"), zero.alias("c")),
+        F.struct((F.col("seq") + 1).alias("seq"), zero.alias("i"), zero.alias("u"),
+                 zero.alias("d"), zero.alias("n"), carried.alias("c")),
+        F.struct((F.col("seq") + F.col("span")).alias("seq"), zero.alias("i"), zero.alias("u"),
+                 zero.alias("d"), zero.alias("n"), (-carried).alias("c")))
+    per = (events.select("root", F.explode(parts).alias("_p")).select("root", "_p.*")
+           .groupBy("root", "seq")
+           .agg(*[F.sum(k).alias(k) for k in ["i", "u", "d", "n", "c"]]))
     per_root = Window.partitionBy("root").orderBy("seq").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    j = (steps.select("root", "seq").join(direct, ["root", "seq"], "left")
-         .join(deltas, ["root", "seq"], "left")
-         .withColumn("_carried", F.sum(F.coalesce(F.col("_d"), F.lit(0))).over(per_root)))
+    j = (steps.select("root", "seq").join(per, ["root", "seq"], "left")
+         .withColumn("_carried", F.sum(F.coalesce(F.col("c"), zero)).over(per_root)))
     return j.select(
         "root", "seq",
-        *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k)
-          for k in ["inserts", "updates", "deletes"]],
-        (F.coalesce(F.col("_unchanged_here"), F.lit(0)) + F.col("_carried")).cast("bigint")
-        .alias("unchanged"))
+        F.coalesce(F.col("i"), zero).cast("bigint").alias("inserts"),
+        F.coalesce(F.col("u"), zero).cast("bigint").alias("updates"),
+        F.coalesce(F.col("d"), zero).cast("bigint").alias("deletes"),
+        (F.coalesce(F.col("n"), zero) + F.col("_carried")).cast("bigint").alias("unchanged"))
