@@ -85,3 +85,24 @@ def test_failed_publish_keeps_previous_version(spark, scratch):
     # The failed attempt's folder is skipped, never overwritten.
     assert vt.publish({"catalog": first.unionByName(first)}) == 3
     assert vt.versions() == [1, 3] and vt.read("catalog").count() == 2
+
+
+def test_bucketed_publish_rewrites_only_touched_buckets(spark, scratch):
+    from tidemark.sinks.versioned import BucketedTable
+
+    bt = BucketedTable(spark, os.path.join(scratch, "bucketed"), buckets=8)
+    rows = [(f"/r{i}", i, "jpg", datetime(2026, 1, 1)) for i in range(20)]
+    bt.publish("catalog", spark.createDataFrame(rows, schemas.IMAGE_CATALOG), None)
+    first = bt._map()
+    root = spark.createDataFrame([("/r3",)], "root string")
+    touched = [r[0] for r in root.select(bt.bucket_of(F.col("root"))).collect()]
+    current = bt.read("catalog", schemas.IMAGE_CATALOG, touched)
+    changed = current.withColumn("ext", F.when(F.col("root") == "/r3", "png")
+                                 .otherwise(F.col("ext")))
+    v = bt.publish("catalog", changed, touched)
+    second = bt._map()
+    assert {b for b in second if second[b] == v} == {str(b) for b in touched}
+    assert {b: n for b, n in second.items() if b not in {str(t) for t in touched}} == \
+        {b: n for b, n in first.items() if b not in {str(t) for t in touched}}
+    got = {r["root"]: r["ext"] for r in bt.read("catalog", schemas.IMAGE_CATALOG).collect()}
+    assert len(got) == 20 and got["/r3"] == "png" and got["/r4"] == "jpg"

@@ -111,3 +111,79 @@ class VersionedTable:
             out.close()
         log.info("published %s version %d (%s)", self.path, version, ", ".join(sorted(tables)))
         return version
+
+
+class BucketedTable:
+    """A published table split into hash-of-root buckets; a version rewrites only some buckets.
+
+    Each commit record maps every non-empty bucket to the version folder that
+    holds its current rows.  Publishing a change to a few roots writes only
+    their buckets and copies the map entries of the rest, so a stream that
+    applies a handful of listings per micro-batch does not rewrite the whole
+    catalog.  Commits use the :class:`VersionedTable` protocol (all or
+    nothing; readers see a whole version).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str = "root", buckets: int = 64):
+        self.store = VersionedTable(spark, path)
+        self.spark = spark
+        self.key = key
+        self.buckets = buckets
+
+    def bucket_of(self, col):
+        from pyspark.sql import functions as F
+        return F.pmod(F.hash(col), F.lit(self.buckets))
+
+    def _map(self, version: int | None = None) -> dict[str, int]:
+        return {str(k): int(v) for k, v in self.store.meta(version).get("bucket_map", {}).items()}
+
+    def _write(self, version: int, table: str, df: DataFrame) -> list[int]:
+        from pyspark.sql import functions as F
+        path = self.store.version_path(version, table)
+        df.withColumn("root_bucket", self.bucket_of(F.col(self.key))).write.partitionBy(
+            "root_bucket").parquet(path)
+        written = []
+        fs, jvm = self.store._fs, self.store._jvm
+        root = jvm.org.apache.hadoop.fs.Path(path)
+        if fs.exists(root):
+            for st in fs.listStatus(root):
+                name = st.getPath().getName()
+                if name.startswith("root_bucket="):
+                    written.append(int(name.split("=", 1)[1]))
+        return written
+
+    def read(self, table: str, schema, buckets: list[int] | None = None) -> DataFrame:
+        """Current rows, or only those of ``buckets``; empty with ``schema`` if none."""
+        m = self._map()
+        wanted = m if buckets is None else {str(b): m[str(b)] for b in buckets if str(b) in m}
+        paths = [f"{self.store.version_path(v, table)}/root_bucket={b}" for b, v in sorted(wanted.items())]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def publish(self, table: str, df: DataFrame, buckets: list[int] | None,
+                others: dict[str, DataFrame] | None = None, meta: dict | None = None) -> int:
+        """Replace ``buckets`` of ``table`` with ``df`` (all buckets if None) and commit.
+
+        ``df`` must hold exactly the new rows of those buckets.
+        """
+        version = self.store._next_version()
+        written = self._write(version, table, df)
+        m = {} if buckets is None else self._map()
+        for b in (range(self.buckets) if buckets is None else buckets):
+            m.pop(str(b), None)
+        for b in written:
+            m[str(b)] = version
+        for name, other in (others or {}).items():
+            other.write.parquet(self.store.version_path(version, name))
+        record = {"version": version, "tables": sorted([table, *(others or {})]),
+                  "bucket_map": m, **(meta or {})}
+        self.store._fs.mkdirs(self.store._p("_commits"))
+        out = self.store._fs.create(self.store._p(f"_commits/{version:010d}.json"), False)
+        try:
+            out.write(bytearray(json.dumps(record, default=str).encode("utf-8")))
+        finally:
+            out.close()
+        log.info("published %s version %d (%d buckets rewritten)", self.store.path, version,
+                 len(written))
+        return version

@@ -27,7 +27,7 @@ from tidemark.plans import common, history
 from tidemark.plans.listings import counts_for
 from tidemark.session import work_dir
 from tidemark.sinks.purge import WOULD_DELETE
-from tidemark.sinks.versioned import VersionedTable
+from tidemark.sinks.versioned import BucketedTable, VersionedTable
 from tidemark.sources.tables import Tables
 from tidemark.streaming import runner
 
@@ -40,88 +40,111 @@ def default_markers(base: str) -> str:
 
 
 def _setup(spark: SparkSession, name: str, base: str, markers: str | None, store: str | None,
-           checkpoint: str | None) -> tuple[Tables, str, VersionedTable, str]:
+           checkpoint: str | None) -> tuple[Tables, str, str, str]:
     t = Tables(spark, base)
-    vt = VersionedTable(spark, store or work_dir(spark, "streams", name))
+    path = store or work_dir(spark, "streams", name)
     ck = checkpoint or work_dir(spark, "checkpoints", name)
-    return t, markers or default_markers(base), vt, ck
+    return t, markers or default_markers(base), path, ck
 
 
-def _qualified(batch: DataFrame, store: VersionedTable) -> tuple[DataFrame, DataFrame, DataFrame]:
-    prior = store.read("progress", runner.PROGRESS_SCHEMA)
+def _qualified(batch: DataFrame, prior: DataFrame) -> tuple[DataFrame, DataFrame]:
     q = mk.qualify(batch, prior)
-    return prior, q, q.where(F.col("qualifies")).select(*MARKER_COLUMNS)
+    return q, q.where(F.col("qualifies")).select(*MARKER_COLUMNS)
 
 
-def mirror_handler(t: Tables, in_window_only: bool = False) -> runner.Handler:
-    def handle(batch: DataFrame, store: VersionedTable) -> dict[str, DataFrame]:
-        m = mk.of_mode(batch, t.roots, common.MIRROR)
-        if in_window_only:
-            m = m.where(localtime.in_window(localtime.to_local("run_ts")))
-        prior, q, qual = _qualified(m, store)
-        applied = history.applied_listings(t, qual)
-        current = store.read("catalog", schemas.IMAGE_CATALOG)
-        r = mirror_replay(current, applied.steps, applied.snaps)
-        return {"catalog": r.final,
-                "progress": runner.advance_progress(prior, q, applied.steps)}
-    return handle
+def _buckets_of(bt: BucketedTable, roots: DataFrame) -> list[int]:
+    """Buckets holding ``roots``: at most ``bt.buckets`` small integers."""
+    return [r[0] for r in roots.select(bt.bucket_of(F.col("root"))).distinct().collect()]
 
 
-def _mirror_stream(spark, base, name, in_window_only, markers, store, checkpoint,
-                   files_per_trigger) -> DataFrame:
-    t, src, vt, ck = _setup(spark, name, base, markers, store, checkpoint)
-    runner.run(spark, src, vt, ck, mirror_handler(t, in_window_only),
-               initial={"catalog": t.image_catalog}, files_per_trigger=files_per_trigger)
-    return vt.read("catalog", schemas.IMAGE_CATALOG)
+def _catalog_stream(spark: SparkSession, name: str, base: str, markers, store, checkpoint,
+                    files_per_trigger, initial: DataFrame, schema, mode: str, step) -> DataFrame:
+    """Shared driver of the mirror and touch streams over a bucketed catalog.
+
+    ``step(t, qualifying markers, current rows of the touched buckets)`` returns
+    (new rows of those buckets, applied (root, snapshot_id) rows).
+    """
+    t, src, path, ck = _setup(spark, name, base, markers, store, checkpoint)
+    bt = BucketedTable(spark, path)
+    if bt.store.latest_version() is None:
+        bt.publish("catalog", initial, None, {"progress": runner.empty_progress(spark)},
+                   {"epoch": -1})
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        prior = bt.store.read("progress", runner.PROGRESS_SCHEMA)
+        q, qual = _qualified(mode_filter(t, batch, mode), prior)
+        touched = _buckets_of(bt, qual)
+        current = bt.read("catalog", schema, touched)
+        rows, applied = step(t, qual, current)
+        bt.publish("catalog", rows, touched,
+                   {"progress": runner.advance_progress(prior, q, applied)}, {"epoch": epoch_id})
+
+    runner.run(spark, src, bt.store, ck, apply, files_per_trigger=files_per_trigger)
+    return bt.read("catalog", schema)
+
+
+def mode_filter(t: Tables, batch: DataFrame, mode: str) -> DataFrame:
+    m = mk.of_mode(batch, t.roots, common.MIRROR if mode.startswith("mirror") else common.TOUCH)
+    if mode == "mirror_in_window":
+        m = m.where(localtime.in_window(localtime.to_local("run_ts")))
+    return m
+
+
+def _mirror_step(t: Tables, qual: DataFrame, current: DataFrame):
+    applied = history.applied_listings(t, qual)
+    r = mirror_replay(current, applied.steps, applied.snaps)
+    return r.final, applied.steps
+
+
+def _touch_step(t: Tables, qual: DataFrame, current: DataFrame):
+    batches = common.touch_batch(t, qual).withColumn("seq", F.col("snapshot_id"))
+    return touch_replay(current, batches), batches.select("root", "snapshot_id").distinct()
 
 
 def mirror_sync_stream(spark: SparkSession, base: str, markers: str | None = None,
                        store: str | None = None, checkpoint: str | None = None,
                        files_per_trigger: int | None = None) -> DataFrame:
     """Apply mirror listings to image_catalog as markers arrive; return the final catalog."""
-    return _mirror_stream(spark, base, "mirror_sync", False, markers, store, checkpoint,
-                          files_per_trigger)
+    t = Tables(spark, base)
+    return _catalog_stream(spark, "mirror_sync", base, markers, store, checkpoint,
+                           files_per_trigger, t.image_catalog, schemas.IMAGE_CATALOG, "mirror",
+                           _mirror_step)
 
 
 def mirror_sync_in_window_stream(spark: SparkSession, base: str, markers: str | None = None,
                                  store: str | None = None, checkpoint: str | None = None,
                                  files_per_trigger: int | None = None) -> DataFrame:
     """Mirror stream that only applies listings run inside the São Paulo operating window."""
-    return _mirror_stream(spark, base, "mirror_sync_in_window", True, markers, store,
-                          checkpoint, files_per_trigger)
-
-
-def touch_handler(t: Tables) -> runner.Handler:
-    def handle(batch: DataFrame, store: VersionedTable) -> dict[str, DataFrame]:
-        prior, q, qual = _qualified(mk.of_mode(batch, t.roots, common.TOUCH), store)
-        batches = common.touch_batch(t, qual).withColumn("seq", F.col("snapshot_id"))
-        current = store.read("catalog", schemas.TOUCH_CATALOG)
-        applied = batches.select("root", "snapshot_id").distinct()
-        return {"catalog": touch_replay(current, batches),
-                "progress": runner.advance_progress(prior, q, applied)}
-    return handle
+    t = Tables(spark, base)
+    return _catalog_stream(spark, "mirror_sync_in_window", base, markers, store, checkpoint,
+                           files_per_trigger, t.image_catalog, schemas.IMAGE_CATALOG,
+                           "mirror_in_window", _mirror_step)
 
 
 def touch_sync_stream(spark: SparkSession, base: str, markers: str | None = None,
                       store: str | None = None, checkpoint: str | None = None,
                       files_per_trigger: int | None = None) -> DataFrame:
     """Apply touch listings to touch_catalog as markers arrive; return the final catalog."""
-    t, src, vt, ck = _setup(spark, "touch_sync", base, markers, store, checkpoint)
-    runner.run(spark, src, vt, ck, touch_handler(t), initial={"catalog": t.touch_catalog},
-               files_per_trigger=files_per_trigger)
-    return vt.read("catalog", schemas.TOUCH_CATALOG)
+    t = Tables(spark, base)
+    return _catalog_stream(spark, "touch_sync", base, markers, store, checkpoint,
+                           files_per_trigger, t.touch_catalog, schemas.TOUCH_CATALOG, "touch",
+                           _touch_step)
 
 
 def _append_stream(spark, name, base, markers, store, checkpoint, files_per_trigger, rows_of,
                    schema: str) -> DataFrame:
-    t, src, vt, ck = _setup(spark, name, base, markers, store, checkpoint)
-
-    def handle(batch: DataFrame, st: VersionedTable) -> dict[str, DataFrame]:
-        prior, q, qual = _qualified(batch, st)
-        rows = rows_of(t, qual)
-        return {"rows": rows, "progress": runner.advance_progress(prior, q, qual)}
-
-    runner.run(spark, src, vt, ck, handle, files_per_trigger=files_per_trigger)
+    t, src, path, ck = _setup(spark, name, base, markers, store, checkpoint)
+    vt = VersionedTable(spark, path)
+    if vt.latest_version() is None:
+        vt.publish({"progress": runner.empty_progress(spark)}, {"epoch": -1})
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        prior = vt.read("progress", runner.PROGRESS_SCHEMA)
+        q, qual = _qualified(batch, prior)
+        vt.publish({"rows": rows_of(t, qual),
+                    "progress": runner.advance_progress(prior, q, qual)}, {"epoch": epoch_id})
+
+    runner.run(spark, src, vt, ck, apply, files_per_trigger=files_per_trigger)
     return runner.read_appended(vt, "rows", schema)
 
 

@@ -2,9 +2,11 @@
 
 Markers land as Parquet files in a folder (or match a glob).  The stream reads
 them with the file source and hands each micro-batch to ``foreachBatch``.  The
-handler computes the new state as ordinary batch DataFrames and publishes it
-as one version of a :class:`tidemark.sinks.versioned.VersionedTable`, tagged
-with the micro-batch's epoch id:
+job computes the new state as ordinary batch DataFrames and publishes it as
+one version (catalog streams use a
+:class:`tidemark.sinks.versioned.BucketedTable`, so a micro-batch rewrites
+only the buckets of the roots it touched), tagged with the micro-batch's epoch
+id:
 
 * Spark's checkpoint records which marker files each epoch covered, so a
   restarted query resumes where it stopped;
@@ -34,8 +36,9 @@ log = logging.getLogger("tidemark.streaming")
 
 PROGRESS_SCHEMA = "root string, last_seen_snapshot_id bigint, last_applied_snapshot_id bigint"
 
-# (markers of this micro-batch, store) -> tables of the new version (must include "progress")
-Handler = Callable[[DataFrame, VersionedTable], dict[str, DataFrame]]
+# (markers of this micro-batch, epoch id) -> None; computes and publishes the next version,
+# recording the epoch id in its commit record.
+Apply = Callable[[DataFrame, int], None]
 
 
 def marker_stream(spark: SparkSession, markers: str, files_per_trigger: int | None = None
@@ -63,24 +66,21 @@ def advance_progress(prior: DataFrame, seen: DataFrame, applied: DataFrame) -> D
 
 
 def run(spark: SparkSession, markers: str, store: VersionedTable, checkpoint: str,
-        handler: Handler, initial: dict[str, DataFrame] | None = None,
-        files_per_trigger: int | None = None, available_now: bool = True,
+        apply: Apply, files_per_trigger: int | None = None, available_now: bool = True,
         processing_time: str = "1 hour"):
     """Start the stream; block until all available markers are applied if ``available_now``.
 
-    ``initial`` tables (e.g. the starting catalog) are published as version 1
-    when the store is empty.  Returns the ``StreamingQuery``.
+    ``store`` is where ``apply`` publishes; its latest commit record carries the
+    epoch id, so an epoch that was already published is skipped when Spark
+    replays it after a restart.  Returns the ``StreamingQuery``.
     """
-    if store.latest_version() is None:
-        store.publish({**(initial or {}), "progress": empty_progress(spark)}, {"epoch": -1})
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         done = int(store.meta().get("epoch", -1))
         if epoch_id <= done:
             log.info("epoch %d already published; skipped", epoch_id)
             return
-        tables = handler(batch, store)
-        store.publish(tables, {"epoch": epoch_id})
+        apply(batch, epoch_id)
 
     w = (marker_stream(spark, markers, files_per_trigger).writeStream
          .foreachBatch(on_batch).option("checkpointLocation", checkpoint))
