@@ -173,3 +173,14 @@ def test_share_size_trend_follows_run_counts(spark):
         diffs = g["products"].diff().iloc[1:].tolist()
         assert diffs == g["products_change"].iloc[1:].tolist()
         assert g["products_change"].isna().iloc[0]
+
+
+def test_guard_keeps_the_catalog_for_an_empty_source(spark):
+    target = _cat(spark, MIRROR_TARGET)
+    empty = _cat(spark, []).where(F.lit(False))
+    proposed = mirror.mirror_sync(target, empty, scope=spark.createDataFrame([("/r",)], "root string"))
+    assert proposed.count() == 0  # the pure sync empties the root
+    kept = mirror.guard_non_empty(target, proposed, empty)
+    assert Counter(tuple(r) for r in kept.collect()) == Counter(tuple(r) for r in target.collect())
+    source = _cat(spark, MIRROR_SOURCE)
+    assert mirror.guard_non_empty(target, proposed, source) is proposed
