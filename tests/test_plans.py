@@ -69,3 +69,16 @@ def test_partitioned_entries_are_pruned_to_the_chosen_listings(spark, scratch):
     same = Tables(spark, src)
     want = common.entries_of(same, common.latest_markers(same))
     assert ents.count() == want.count() > 0
+
+
+def test_large_listing_selections_fall_back_to_a_join(spark):
+    from collections import Counter
+
+    from tidemark.operators import listing
+
+    t = Tables(spark, data_dir("sf0.001"))
+    ids = t.markers.select("snapshot_id")
+    pushed = listing.entries_for(t.entries, ids)
+    joined = listing.entries_for(t.entries, ids, max_ids=1)
+    assert "LeftSemi" in plan_of(joined) and "LeftSemi" not in plan_of(pushed)
+    assert Counter(map(tuple, pushed.collect())) == Counter(map(tuple, joined.collect()))
