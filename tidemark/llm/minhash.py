@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.buckets import meetings, spread
 from tidemark.llm.components import components
 from tidemark.llm.corpus import read
 from tidemark.llm.shingles import groups_of, mix, shingle_sets
@@ -33,8 +34,6 @@ HASHES = BANDS * ROWS
 PERCENT = 75
 #: Chance of wrongly dropping a pair at which the sequential test stops.
 MISS = 1e-5
-#: Nodes of one bucket that are compared in one place; larger buckets are cut into blocks.
-BLOCK = 500
 _random = np.random.default_rng(7)
 FACTORS = _random.integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SHIFTS = _random.integers(0, 2**63, HASHES, dtype=np.uint64)
@@ -176,37 +175,22 @@ def across_components(buckets: DataFrame, nodes: DataFrame, known: DataFrame) ->
                                           F.max("component").alias("high"),
                                           F.count(F.lit(1)).alias("size"))
              .where("low < high").select("bucket", "size"))
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    open_ = materialize(placed.join(split, "bucket")
-                        .withColumn("blocks", blocks)
-                        .withColumn("own", F.pmod(F.hash("key"), "blocks"))
-                        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))))
-    parts = max(1, open_.count() // 50_000)
-    placed = (open_.join(nodes.select("key", "values"), "key")
-              .withColumn("place", F.xxhash64("bucket", F.least("own", "other"),
-                                              F.greatest("own", "other")))
-              .withColumn("within", F.col("own") == F.col("other"))
-              .withColumn("part", F.pmod("place", F.lit(parts))))
+    placed = spread(placed.join(split, "bucket")).join(nodes.select("key", "values"), "key")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("place")
         place, key, component, own = (table[c].to_numpy() for c in
                                       ("place", "key", "component", "own"))
-        within, values = table["within"].to_numpy(), matrix(table["values"])
-        found, row, step = [], np.arange(len(place)), 1
-        while len(row := row[row + step < len(place)]):
-            row = row[place[row] == place[row + step]]
-            other = row + step
-            new = (component[row] != component[other]) & (within[row] | (own[row] != own[other]))
-            left, right = row[new], other[new]
+        values, found = matrix(table["values"]), [np.zeros((2, 0), np.int64)]
+        for left, right in meetings(place, own, table["within"].to_numpy()):
+            new = component[left] != component[right]
+            left, right = left[new], right[new]
             good = surviving(values, values, left, right)
             found.append(np.stack([key[left[good]], key[right[good]]]))
-            step += 1
-        a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+        a, b = np.concatenate(found, axis=1)
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    columns = ["part", "place", "key", "component", "own", "within", "values"]
-    return placed.select(columns).groupBy("part").applyInArrow(compare, "a long, b long").distinct()
+    return placed.groupBy("group").applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
