@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import read
@@ -68,6 +68,16 @@ def repeated_fingerprints(prints: DataFrame, column: str) -> DataFrame:
     return filters.groupBy("quotient").applyInArrow(merge, f"{column} long")
 
 
+def bare_text() -> Column:
+    """The text without ASCII white space; null is empty."""
+    return F.translate(F.coalesce("text", F.lit("")), SPACE, "")
+
+
+def text_digest() -> Column:
+    """SHA-256 of the text without white space."""
+    return F.sha2(bare_text(), 256)
+
+
 def mark_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: the document its group of equal texts keeps.
 
@@ -76,14 +86,13 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
     smallest doc_id; a null doc_id comes last.  Repeated rows of one doc_id count each.
     Returns doc_id, keep_id, group_size, kept and text_sha256.
     """
-    text = F.coalesce("text", F.lit(""))
-    bare = F.translate(text, SPACE, "")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     keys = materialize(docs.select(
-        "doc_id", F.xxhash64(bare).alias("print"), F.sha2(bare, 256).alias("text_sha256")))
+        "doc_id", F.xxhash64(bare_text()).alias("print"), text_digest().alias("text_sha256")))
     twice = materialize(repeated_fingerprints(keys, "print"))
     # Grouping by the text itself compares bytes; each task first reduces its own copies.
-    groups = (docs.select("doc_id", bare.alias("bare"), F.length(text).alias("chars"))
+    groups = (docs.select("doc_id", bare_text().alias("bare"),
+                          F.coalesce(F.length("text"), F.lit(0)).alias("chars"))
               .withColumn("print", F.xxhash64("bare")).join(twice, "print", "left_semi")
               .groupBy("bare").agg(
                   F.count(F.lit(1)).alias("group_size"),

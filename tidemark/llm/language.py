@@ -66,8 +66,10 @@ class Model:
     weights: np.ndarray
 
     def scores(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Share of each language in the decision; and whether a text has a letter at all."""
+        """Share of each language in the decision; and whether there is one to decide."""
         found, known = presence(texts)
+        if not self.languages:
+            return np.zeros((len(texts), 1)), np.zeros(len(texts), bool)
         raw = found @ self.weights
         share = np.exp(8 * (raw - raw.max(axis=1, keepdims=True)))
         return share / share.sum(axis=1, keepdims=True), known
@@ -90,7 +92,7 @@ def train(docs: DataFrame, per_language: int = 200) -> Model:
     """Fit a model on at most ``per_language`` labelled texts of each language.
 
     ``docs`` has text and lang.  The choice depends only on the texts.  Texts without a letter
-    and rows without a language are left out; having none at all is an error.
+    and rows without a language are left out.  With none at all, the model knows no language.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     sample = (docs.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
@@ -98,15 +100,15 @@ def train(docs: DataFrame, per_language: int = 200) -> Model:
               .where(F.col("_n") <= per_language).orderBy("_n", "lang").select("text", "lang"))
     rows = sample.collect()
     if not rows:
-        raise ValueError("no labelled text to learn from")
+        return Model([], np.zeros((LONGEST * FEATURES, 0), np.float32))
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
 def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) for the whole text.
 
-    A null text or one without a letter is ``und`` with score 0.  Other columns stay; columns
-    with the new names are replaced.
+    A null text or one without a letter is ``und`` with score 0, and so is every text if the
+    model knows no language.  Other columns stay; columns with the new names are replaced.
     """
     rest = docs.drop("lang_pred", "score")
     schema = T.StructType([*rest.schema.fields, T.StructField("lang_pred", T.StringType(), False),

@@ -89,7 +89,7 @@ def texts_of(batch: pa.RecordBatch) -> list[bytes]:
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """Per document: set size, set key, one-byte signature values and band keys."""
+    """Per document: text hash, set size, set key, one-byte signature values and band keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         band = np.arange(BANDS, dtype=np.uint64)
         for batch in batches:
@@ -108,13 +108,16 @@ def sketch(docs: DataFrame) -> DataFrame:
                     bands.append(mix(joined + band).view(np.int64))
                 ends = np.arange(0, BANDS * (end - start) + 1, BANDS, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(start, end - start), pa.array(sizes, pa.int64()),
+                    [batch.column("doc_id").slice(start, end - start),
+                     batch.column("text_hash").slice(start, end - start),
+                     pa.array(sizes, pa.int64()),
                      pa.array(keys, pa.int64()), pa.array(values, pa.binary()),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(bands)))],
-                    names=["doc_id", "n_shingles", "key", "values", "bands"])
+                    names=["doc_id", "text_hash", "n_shingles", "key", "values", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, key long, values binary, bands array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")
+                       ).mapInArrow(run, "doc_id long, text_hash long, n_shingles long, key long, "
+                                         "values binary, bands array<long>")
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -199,7 +202,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Two texts are linked when they share at least 75 % of the union of their distinct
     5-word shingles.  A null, empty or blank text has no shingles and links with nothing, as
     does a row without a doc_id.  Repeated rows link with each other; all of them are kept
-    or dropped together.  Returns doc_id, n_shingles, component_id and kept.
+    or dropped together.  Returns doc_id, n_shingles, component_id, kept and text_hash, which
+    tells rows with the same doc_id apart.
     """
     sketches = materialize(sketch(docs))
     usable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
@@ -223,7 +227,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     own = F.when(usable, F.col("component_id")).otherwise(F.col("doc_id"))
     return sketches.join(found, "key", "left").select(
         "doc_id", "n_shingles", own.alias("component_id"),
-        F.col("doc_id").eqNullSafe(own).alias("kept"))
+        F.col("doc_id").eqNullSafe(own).alias("kept"), "text_hash")
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
