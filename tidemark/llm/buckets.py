@@ -18,7 +18,7 @@ from tidemark.plans.common import materialize
 #: Members in a block.
 BLOCK = 500
 #: Rows that one group of places holds on average.
-GROUP = 50_000
+GROUP = 20_000
 
 
 def spread(members: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ their signatures are candidates.  A candidate pair's signatures are compared a b
 time; the pair is dropped as soon as its similarity is unlikely to reach the threshold,
 given the matches so far.  Survivors are verified on their full sets.
 
-A group of near copies would have a pair for every two members, so verification has two
-passes.  First each node is tried with the smallest node of its bucket.  Then only nodes of
-one bucket that are still in different components are compared; large buckets are cut into
-blocks, so no task gets a whole one.
+A group of near copies would have a pair for every two members, so only pairs that could
+still join two components are verified.  In the first passes each node is tried with the most
+similar other one it meets.  The last pass takes every likely pair that is left, and verifies
+it where the two meet, so that pairs are never written out.  Large buckets are cut into blocks,
+so no task gets a whole one.
 """
 
 from __future__ import annotations
@@ -73,15 +74,16 @@ def needed_matches() -> dict[int, int]:
     return needed
 
 
-def surviving(a: np.ndarray, b: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Indices of the pairs a[left], b[right] of signatures that pass every batch."""
+def surviving(values: np.ndarray, left: np.ndarray, right: np.ndarray
+              ) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs of signatures pass every batch, and how many values they share."""
     alive, matches = np.arange(len(left)), np.zeros(len(left), np.int64)
     for n, needed in needed_matches().items():
         cut = slice(n - BATCH, n)
-        matches = matches + (a[left[alive], cut] == b[right[alive], cut]).sum(axis=1)
+        matches = matches + (values[left[alive], cut] == values[right[alive], cut]).sum(axis=1)
         good = matches >= needed
         alive, matches = alive[good], matches[good]
-    return alive
+    return alive, matches
 
 
 def texts_of(batch: pa.RecordBatch) -> list[bytes]:
@@ -124,22 +126,9 @@ def matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, HASHES)
 
 
-def drop_unlikely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of keys whose signatures pass the sequential test."""
+def full_sets(keys: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The shingle set of each key, stored."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row = np.arange(batch.num_rows)
-            good = surviving(matrix(batch.column("x")), matrix(batch.column("y")), row, row)
-            yield batch.select(["a", "b"]).take(pa.array(good))
-
-    values = nodes.select("key", "values")
-    both = (pairs.join(values.toDF("a", "x"), "a").join(values.toDF("b", "y"), "b"))
-    return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
-
-
-def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose full shingle sets are similar enough."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = texts_of(batch)
             for start, end in groups_of(texts):
@@ -148,52 +137,104 @@ def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
                     [pa.array([set_key(s) for s in found], pa.int64()),
                      pa.array([s.tobytes() for s in found], pa.binary())], names=["key", "set"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ids = nodes.join(keys.distinct(), "key", "left_semi").select("doc_id")
+    return materialize(docs.select(F.col("doc_id").cast("long"), "text")
+                       .join(ids, "doc_id", "left_semi")
+                       .mapInArrow(run, "key long, set binary").dropDuplicates(["key"]))
+
+
+def similar(x: bytes, y: bytes) -> bool:
+    """Whether two full sets share enough of their union."""
+    a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    shared = int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum())
+    return 100 * shared >= PERCENT * (len(a) + len(b) - shared)
+
+
+def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) whose full shingle sets are similar enough."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = []
-            for i, (x, y) in enumerate(zip(batch.column("x").to_pylist(),
-                                           batch.column("y").to_pylist())):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                at = np.minimum(np.searchsorted(x, y), len(x) - 1)
-                shared = int((x[at] == y).sum())
-                if 100 * shared >= PERCENT * (len(x) + len(y) - shared):
-                    good.append(i)
+            both = zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())
+            good = [i for i, (x, y) in enumerate(both) if similar(x, y)]
             yield batch.select(["a", "b"]).take(pa.array(good, pa.int64()))
 
     pairs = materialize(pairs)
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    ids = nodes.join(asked, "key", "left_semi").select("doc_id")
-    full = materialize(docs.select(F.col("doc_id").cast("long"), "text")
-                       .join(ids, "doc_id", "left_semi")
-                       .mapInArrow(sets, "key long, set binary").dropDuplicates(["key"]))
+    full = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("key")), nodes, docs)
     both = pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
-    return materialize(both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
+    return materialize(both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long"))
 
 
-def across_components(buckets: DataFrame, nodes: DataFrame, known: DataFrame) -> DataFrame:
-    """Likely pairs of nodes that share a bucket but not yet a component."""
-    placed = buckets.join(known.withColumnRenamed("node", "key"), "key", "left").select(
-        "bucket", "key", F.coalesce("component", "key").alias("component"))
+def open_places(buckets: DataFrame, nodes: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Places where nodes of different components meet, with the nodes' signatures."""
+    placed = buckets.withColumn("component", F.col("key"))
+    if known:
+        placed = buckets.join(known.withColumnRenamed("node", "key"), "key", "left").select(
+            "bucket", "key", F.coalesce("component", "key").alias("component"))
     split = (placed.groupBy("bucket").agg(F.min("component").alias("low"),
                                           F.max("component").alias("high"),
                                           F.count(F.lit(1)).alias("size"))
              .where("low < high").select("bucket", "size"))
-    placed = spread(placed.join(split, "bucket")).join(nodes.select("key", "values"), "key")
+    return spread(placed.join(split, "bucket")).join(nodes.select("key", "values"), "key")
+
 
-    def compare(table: pa.Table) -> pa.Table:
+def likely(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of a table sorted by place that are likely pairs, with their shared values."""
+    place, component, own = (table[c].to_numpy() for c in ("place", "component", "own"))
+    values = matrix(table["values"])
+    for left, right in meetings(place, own, table["within"].to_numpy()):
+        new = component[left] != component[right]
+        left, right = left[new], right[new]
+        good, matches = surviving(values, left, right)
+        yield left[good], right[good], matches
+
+
+def best_pairs(places: DataFrame) -> DataFrame:
+    """For each node of a group of places, the likely pair (a, b) with the most shared values."""
+    def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("place")
-        place, key, component, own = (table[c].to_numpy() for c in
-                                      ("place", "key", "component", "own"))
-        values, found = matrix(table["values"]), [np.zeros((2, 0), np.int64)]
-        for left, right in meetings(place, own, table["within"].to_numpy()):
-            new = component[left] != component[right]
-            left, right = left[new], right[new]
-            good = surviving(values, values, left, right)
-            found.append(np.stack([key[left[good]], key[right[good]]]))
-        a, b = np.concatenate(found, axis=1)
+        key = table["key"].to_numpy()
+        top = np.full(len(key), -1)  # most shared values so far, and with which row
+        for left, right, matches in likely(table):
+            top[left] = np.maximum(top[left], matches << 32 | right)
+            top[right] = np.maximum(top[right], matches << 32 | left)
+        order = np.lexsort((top, key))
+        last = order[np.append(key[order][1:] != key[order][:-1], True)]
+        last = last[top[last] >= 0]
+        a, b = key[last], key[top[last] & 0xFFFFFFFF]
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    return placed.groupBy("group").applyInArrow(compare, "a long, b long").distinct()
+    return places.groupBy("group").applyInArrow(run, "a long, b long").distinct()
+
+
+def remaining_links(places: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that join the components which still meet somewhere."""
+    def run(table: pa.Table, full: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by("place")
+        key, component = table["key"].to_pylist(), table["component"].to_pylist()
+        sets = dict(zip(full["node"].to_pylist(), full["set"].to_pylist()))
+        above: dict[int, int] = {}
+
+        def root(x: int) -> int:
+            while x in above:
+                x = above[x]
+            return x
+
+        links = []
+        for left, right, _ in likely(table):
+            for i, j in zip(left.tolist(), right.tolist()):
+                a, b = root(component[i]), root(component[j])
+                if a != b and similar(sets[key[i]], sets[key[j]]):
+                    above[max(a, b)] = min(a, b)
+                    links.append((key[i], key[j]))
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    places = materialize(places)
+    full = full_sets(places.select("key"), nodes, docs)
+    sent = places.select("group", "key").distinct().toDF("part", "node").join(
+        full.withColumnRenamed("key", "node"), "node").select("part", "node", "set")
+    return materialize(places.groupBy("group").cogroup(sent.groupBy("part"))
+                       .applyInArrow(run, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -211,13 +252,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("values").alias("values"),
         F.first("bands").alias("bands")))
     single = nodes.select("key", F.explode("bands").alias("bucket"))
-    shared = single.groupBy("bucket").agg(F.min("key").alias("first"), F.max("key").alias("last")
-                                          ).where("first < last").select("bucket", "first")
+    shared = single.groupBy("bucket").count().where("count > 1").select("bucket")
     buckets = materialize(single.join(shared, "bucket"))
-    stars = buckets.where("key > first").select(F.col("first").alias("a"), F.col("key").alias("b"))
-    links = verify(drop_unlikely(stars.distinct(), nodes), nodes, docs)
-    rest = across_components(buckets.select("bucket", "key"), nodes, components(links))
-    known = components(links.unionByName(verify(rest, nodes, docs)))
+    links = verify(best_pairs(open_places(buckets, nodes, None)), nodes, docs)
+    links = links.unionByName(
+        verify(best_pairs(open_places(buckets, nodes, components(links))), nodes, docs))
+    rest = open_places(buckets, nodes, components(links))
+    known = components(links.unionByName(remaining_links(rest, nodes, docs)))
     placed = nodes.select("key", "doc_id").join(known.withColumnRenamed("node", "key"), "key",
                                                 "left")
     placed = materialize(placed.select("key", "doc_id", F.coalesce("component", "key")
