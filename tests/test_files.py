@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark import schemas
+from tidemark.plans import purge as plans_purge
 from tidemark.sinks import purge
 from tidemark.sinks.versioned import VersionedTable
 from tidemark.sources.scan import scan_files
@@ -106,3 +107,28 @@ def test_bucketed_publish_rewrites_only_touched_buckets(spark, scratch):
         {b: n for b, n in first.items() if b not in {str(t) for t in touched}}
     got = {r["root"]: r["ext"] for r in bt.read("catalog", schemas.IMAGE_CATALOG).collect()}
     assert len(got) == 20 and got["/r3"] == "png" and got["/r4"] == "jpg"
+
+
+def test_scan_treats_odd_entries_as_entries_and_errors_as_errors(spark, scratch):
+    share = os.path.join(scratch, "odd")
+    os.makedirs(share)
+    os.symlink(os.path.join(share, "loop.jpg"), os.path.join(share, "loop.jpg"))
+    open(os.path.join(os.fsencode(share), b"caf\xe9.jpg"), "wb").close()
+
+    def scan(path):
+        roots = spark.createDataFrame([("/mnt/a", path)], "root string, path string")
+        return {r["name"]: r["is_file"] for r in scan_files(spark, roots).collect()}
+
+    assert scan(share) == {"loop.jpg": False, "caf\\xe9.jpg": True}
+    open(os.path.join(scratch, "plain"), "wb").close()
+    for broken in (os.path.join(scratch, "x" * 300), os.path.join(scratch, "plain", "x")):
+        with pytest.raises(Exception):
+            scan(broken)
+
+
+def test_purge_returns_entries_of_roots_without_a_folder(spark, scratch):
+    folders = spark.createDataFrame([], "root string, path string")
+    manifest = spark.createDataFrame([("/mnt/gone", "a b.jpg")], "root string, name string")
+    out = plans_purge.purge_folders(spark, folders, manifest, remove=os.remove,
+                                    work=os.path.join(scratch, "work"))
+    assert [tuple(r) for r in out.collect()] == [("/mnt/gone", "a b.jpg", "deleted", None)]

@@ -23,15 +23,6 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     assert pushed and all("EqualTo(is_file,true)" in s and "snapshot_id" in s for s in pushed), pushed
 
 
-def test_latest_listing_jobs_push_listing_ids_into_the_scan(spark):
-    p = plan_of(mirror.mirror_change_plan(spark, data_dir("sf0.001")))
-    assert "dir_entries" not in p  # the snapshot was materialised once
-    t = Tables(spark, data_dir("sf0.001"))
-    ents = common.entries_of(t, common.latest_markers(t))
-    scan = [line for line in plan_of(ents).splitlines() if "PushedFilters" in line]
-    assert scan and "In(snapshot_id" in scan[0], scan
-
-
 def test_newest_file_limits_rows_before_the_shuffle(spark):
     p = plan_of(listings.latest_per_key(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in p
@@ -51,34 +42,15 @@ def test_sync_reads_the_materialised_snapshot_not_the_entries(spark):
     assert "dir_entries" not in p
 
 
-def test_partitioned_entries_are_pruned_to_the_chosen_listings(spark, scratch):
-    import os
-
-    src = data_dir("sf0.001")
-    base = os.path.join(scratch, "partitioned")
-    os.makedirs(base)
-    for name in ("share_roots", "snapshot_markers", "image_catalog", "touch_catalog"):
-        os.symlink(os.path.join(src, f"{name}.parquet"), os.path.join(base, f"{name}.parquet"))
-    (Tables(spark, src).entries.write.partitionBy("snapshot_id")
-     .parquet(os.path.join(base, "dir_entries.parquet")))
-    t = Tables(spark, base)
-    ents = common.entries_of(t, common.latest_markers(t))
-    scan = [line for line in plan_of(ents).splitlines() if "PartitionFilters" in line]
-    # Spark prints a short IN list as "IN (...)" and a long one as "INSET ...".
-    assert scan and re.search(r"PartitionFilters: \[[^\]]*snapshot_id#\d+L IN(SET | \()", scan[0])
-    same = Tables(spark, src)
-    want = common.entries_of(same, common.latest_markers(same))
-    assert ents.count() == want.count() > 0
-
-
-def test_large_listing_selections_fall_back_to_a_join(spark):
-    from collections import Counter
-
-    from tidemark.operators import listing
-
+def test_selected_listings_are_dealt_out_by_their_full_key(spark):
     t = Tables(spark, data_dir("sf0.001"))
-    ids = t.markers.select("snapshot_id")
-    pushed = listing.entries_for(t.entries, ids)
-    joined = listing.entries_for(t.entries, ids, max_ids=1)
-    assert "LeftSemi" in plan_of(joined) and "LeftSemi" not in plan_of(pushed)
-    assert Counter(map(tuple, pushed.collect())) == Counter(map(tuple, joined.collect()))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(common.complete(t))
+        snapshot = plan_of(common.snapshot_of(common.entries_of(t, t.markers)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    for text, key in ((plan, "name"), (snapshot, "product_id")):
+        join = text.index("SortMergeJoin")
+        assert re.search(rf"hashpartitioning\(snapshot_id#\d+L, {key}#\d+L?,", text[:join])

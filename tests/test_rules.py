@@ -184,3 +184,12 @@ def test_guard_keeps_the_catalog_for_an_empty_source(spark):
     assert Counter(tuple(r) for r in kept.collect()) == Counter(tuple(r) for r in target.collect())
     source = _cat(spark, MIRROR_SOURCE)
     assert mirror.guard_non_empty(target, proposed, source) is proposed
+
+
+def test_digits_of_every_script_count_by_value(spark):
+    names_ = ["𝟏𝟐.jpg", "𞥑.jpg", "١٢.jpg", "９" * 25 + ".jpg", "²3.jpg"]
+    df = spark.createDataFrame([(n,) for n in names_], "name string")
+    got = [tuple(r) for r in df.select(names.product_id(names.stem("name")),
+                                       names.reject_reason(names.stem("name"))).collect()]
+    assert got == [(12, None), (1, None), (12, None), (None, "key_overflow"),
+                   (None, "non_numeric")]

@@ -90,3 +90,20 @@ def test_append_streams_cover_every_qualifying_marker(spark):
     assert counts.count() == counts.select("snapshot_id").distinct().count()
     purge = jobs.purge_stream(spark, base)
     assert purge.where(F.col("status") != "would_delete").count() == 0
+
+
+@pytest.mark.parametrize("job", [jobs.touch_sync_stream, jobs.run_counts_stream])
+def test_new_checkpoint_on_the_same_store_loses_no_marker(spark, scratch, job):
+    base = data_dir("sf0.001")
+    folder = os.path.join(scratch, "markers")
+    later = os.path.join(scratch, "later")
+    os.makedirs(folder)
+    os.makedirs(later)
+    second = _split_markers(spark, base, later, 2)[1]
+    first = _split_markers(spark, base, folder, 2)
+    os.rename(first[1], os.path.join(scratch, "held-back"))
+    store = os.path.join(scratch, "store")
+    job(spark, base, markers=folder, store=store, checkpoint=os.path.join(scratch, "one")).count()
+    os.rename(second, first[1])
+    got = job(spark, base, markers=folder, store=store, checkpoint=os.path.join(scratch, "two"))
+    assert _rows(got) == _rows(job(spark, base))

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import functools
 import sys
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ from pyspark.sql import functions as F
 # Last dot not inside a leading run of dots; DOTALL so names with newlines split too.
 SPLIT_PATTERN = r"(?s)\A(\.*[^.].*)\.([^.]*)\z"
 
-# One or more decimal digits of any script, nothing else (no sign, no spaces).
-DECIMAL_STEM_PATTERN = r"\A\p{Nd}+\z"
+# One or more ASCII digits, nothing else (no sign, no spaces).
+DECIMAL_STEM_PATTERN = r"\A[0-9]+\z"
 
 # Largest signed 64-bit value: the catalog's product code is a BIGINT.
 MAX_PRODUCT_ID = 9223372036854775807
@@ -108,20 +109,34 @@ def extension(name: str | Column = "name") -> Column:
     return F.when(ok, F.nullif(tail, F.lit("")))
 
 
+@functools.lru_cache(maxsize=None)
+def decimal_digits() -> tuple[str, str]:
+    """Decimal digits of all other scripts, and the ASCII digit each stands for."""
+    found = [chr(cp) for cp in range(128, sys.maxunicode + 1)
+             if unicodedata.category(chr(cp)) == "Nd"]
+    return "".join(found), "".join(str(unicodedata.decimal(c)) for c in found)
+
+
+def ascii_digits(text: str | Column) -> Column:
+    """Text with the decimal digits of every script written in ASCII."""
+    t = _col(text)
+    return F.when(t.rlike(r"[^\x00-\x7F]"), F.translate(t, *decimal_digits())).otherwise(t)
+
+
 def is_decimal_stem(stem_col: str | Column = "stem") -> Column:
     """True when the untrimmed stem is only Unicode decimal digits."""
-    return _col(stem_col).rlike(DECIMAL_STEM_PATTERN)
+    return ascii_digits(stem_col).rlike(DECIMAL_STEM_PATTERN)
 
 
 def stem_value(stem_col: str | Column = "stem") -> Column:
     """Numeric value of an all-digit stem as DECIMAL(38,0); NULL if not all digits.
 
-    Spark's string-to-decimal cast reads every script's decimal digits by value,
-    so ``'١٢'`` gives 12 and leading zeros vanish.  Longer-than-38-digit values
-    give NULL and are treated as overflow by :func:`reject_reason`.
+    Digits count by value in every script, so ``'١٢'`` gives 12, and leading zeros vanish.
+    Longer-than-38-digit values give NULL and are treated as overflow by
+    :func:`reject_reason`.
     """
-    s = _col(stem_col)
-    return F.when(is_decimal_stem(s), s.try_cast("decimal(38,0)"))
+    s = ascii_digits(stem_col)
+    return F.when(s.rlike(DECIMAL_STEM_PATTERN), s.try_cast("decimal(38,0)"))
 
 
 def product_id(stem_col: str | Column = "stem") -> Column:

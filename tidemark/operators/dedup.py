@@ -13,10 +13,9 @@ def latest_per_key(records: DataFrame, keys: Sequence[str], order: str = "update
     """Keep, per ``keys``, the row with the greatest ``order``; ties go to the smallest ``tie_break``.
 
     NULL ``order`` ranks below every value, and ``tie_break`` compares by code
-    point (binary collation), so input order never changes the answer.  The
-    ``row_number() == 1`` filter is planned as a ``WindowGroupLimit`` that also
-    runs before the shuffle, so each map task ships at most one row per key.
+    point (binary collation), so input order never changes the answer.  Rows are dealt
+    out by all ``keys``, whatever partitioning an earlier join left.
     """
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last(), F.col(tie_break).asc())
-    return (records.withColumn("_rank", F.row_number().over(w))
+    return (records.repartition(*keys).withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).drop("_rank"))

@@ -26,24 +26,14 @@ def marker_ids(markers: DataFrame) -> DataFrame:
     return markers.select("snapshot_id").distinct()
 
 
-# Largest id list turned into a pushed-down IN filter; beyond it a semi-join is used.
-MAX_PUSHED_IDS = 10_000
-
-
-def entries_for(entries: DataFrame, ids: DataFrame, max_ids: int = MAX_PUSHED_IDS) -> DataFrame:
+def entries_for(entries: DataFrame, ids: DataFrame) -> DataFrame:
     """Entries of the listings in ``ids`` (a ``snapshot_id`` column).
 
-    Listing ids come from the marker table, far smaller than the entries.  Up
-    to ``max_ids`` of them become a literal ``snapshot_id IN (...)`` filter that
-    reaches the Parquet scan, so row groups and partitions of other listings
-    are skipped (a listing's rows are stored together).  At most
-    ``max_ids + 1`` ids are fetched to decide; a larger set is joined instead.
+    Where the ids are too many to broadcast, the semi-join shuffles by listing.  What
+    groups or ranks the entries afterwards must deal them out anew by its full key, as
+    :func:`distinct_entries` does, or one task would get a whole listing.
     """
-    wanted = ids.select("snapshot_id").distinct()
-    found = [r[0] for r in wanted.limit(max_ids + 1).collect()]
-    if len(found) <= max_ids:
-        return entries.where(F.col("snapshot_id").isin(found))
-    return entries.join(wanted, "snapshot_id", "left_semi")
+    return entries.join(ids.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
 
 
 def complete_entries(entries: DataFrame, markers: DataFrame, distinct: bool = True,
@@ -66,9 +56,10 @@ def distinct_entries(entries: DataFrame, columns: list[str] | None = None) -> Da
     """One row per (snapshot_id, name): repeated listing rows are exact copies.
 
     ``columns`` (which must include snapshot_id and name) are kept; projecting
-    first lets Catalyst prune the other columns from the scan.
+    first lets Catalyst prune the other columns from the scan.  Rows are dealt out by
+    the full key, so a large listing spreads over all tasks.
     """
-    return (entries.select(*columns) if columns else entries).distinct()
+    return (entries.select(*columns) if columns else entries).repartition(*LISTING_KEY).distinct()
 
 
 def failed_snapshots(entries: DataFrame) -> DataFrame:

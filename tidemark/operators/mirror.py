@@ -63,7 +63,12 @@ def _joined(target: DataFrame, source: DataFrame, partition: Sequence[str], keys
     for c in on:
         e = F.col(f"_t_{c}") == F.col(f"_s_{c}")
         cond = e if cond is None else cond & e
-    return t.join(s, cond, "full_outer")
+    # Target rows with a NULL key match nothing; in the join they would all meet in one task.
+    whole = F.lit(True)
+    for c in keys:
+        whole = whole & F.col(f"_t_{c}").isNotNull()
+    return t.where(whole).join(s, cond, "full_outer").unionByName(t.where(~whole),
+                                                                  allowMissingColumns=True)
 
 
 def change_plan(target: DataFrame, source: DataFrame, partition: Sequence[str] = PARTITION,

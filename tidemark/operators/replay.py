@@ -131,7 +131,9 @@ def mirror_replay(catalog: DataFrame, steps: DataFrame, snaps: DataFrame) -> Mir
                        F.col("mult").alias("o_mult"))
     match = ((F.col("root") == F.col("o_root")) & (F.col("product_id") == F.col("o_pid"))
              & (F.col("seg_start") == 1))
-    j = pres.join(o, match, "full_outer")
+    # Rows without a product code match nothing; in the join they would all meet in one task.
+    j = pres.join(o.where("o_pid IS NOT NULL"), match, "full_outer").unionByName(
+        o.where("o_pid IS NULL"), allowMissingColumns=True)
     is_orig = F.col("o_root").isNotNull()
     chain_steps = j.select(
         F.coalesce(F.col("root"), F.col("o_root")).alias("root"),
@@ -142,7 +144,7 @@ def mirror_replay(catalog: DataFrame, steps: DataFrame, snaps: DataFrame) -> Mir
         F.when(is_orig, F.lit(0)).otherwise(F.col("seg_start")).alias("c_start"),
         F.coalesce(F.col("o_mult"), F.lit(1).cast("bigint")).alias("mult"),
         F.col("root").isNull().alias("_only_orig"),
-    ).join(m, "root", "inner")
+    ).join(m, "root", "inner").repartition("root", "product_id", "c_ext", "c_ts")
 
     w_all = Window.partitionBy(*CHAIN)
     w = Window.partitionBy(*CHAIN).orderBy("seq")

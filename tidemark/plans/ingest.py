@@ -43,6 +43,7 @@ def listing_ingest(spark: SparkSession, base: str, out: str | None = None) -> Da
     clean = (t.entries.join(runs, "snapshot_id")
              .join(failed, "snapshot_id", "left_anti")
              .select(*CLEAN_COLUMNS)
+             .repartition(*listing.LISTING_KEY)
              .distinct())
     clean.write.parquet(f"{dest}/clean")
     log.info("listing ingest: clean table at %s/clean, quarantine at %s/quarantine", dest, dest)

@@ -27,7 +27,7 @@ from tidemark.functions import localtime
 from tidemark.operators import listing, mirror
 from tidemark.operators import markers as mk
 from tidemark.plans import common
-from tidemark.session import work_dir
+from tidemark.session import report_dir, work_dir
 from tidemark.sinks import jdbc, staging
 from tidemark.sinks.versioned import VersionedTable
 from tidemark.sources.tables import Tables
@@ -75,7 +75,7 @@ def delete_missing(spark: SparkSession, base: str, report_path: str | None = Non
     t = Tables(spark, base)
     src = common.first_mirror_source(t)
     removed = mirror.delete_missing(t.image_catalog, _snap(src), src.scope, removed=True)
-    path = report_path or work_dir(spark, "reports", "delete_missing")
+    path = report_dir(spark, "delete_missing", report_path)
     removed.write.parquet(path)
     log.info("delete_missing: removed rows reported at %s", path)
     return mirror.delete_missing(t.image_catalog, _snap(src), src.scope)
@@ -134,14 +134,14 @@ def mirror_sync_latest(spark: SparkSession, base: str, store: str | None = None,
     """
     t = Tables(spark, base)
     store_path = store or work_dir(spark, "image_catalog")
-    report_path = reports or work_dir(spark, "reports", "mirror_sync_latest")
+    report_path = report_dir(spark, "mirror_sync_latest", reports)
     vt = VersionedTable(spark, store_path)
     if vt.latest_version() is None:
         vt.publish({"catalog": t.image_catalog}, {"source": "image_catalog"})
     current = vt.read("catalog")
 
     src = common.latest_mirror_source(t)
-    staged = staging.write_staging(_snap(src), f"{report_path}/staging")
+    staged = staging.write_staging(_snap(src), f"{store_path.rstrip('/')}-staging")
     new = mirror.mirror_sync(current, staged, scope=staged.select("root").distinct())
     latest_ents = listing.distinct_entries(common.entries_of(t, src.chosen), listing.FILE_COLUMNS)
     files = listing.split_names(listing.regular_files(latest_ents))
@@ -270,8 +270,3 @@ def mirror_sync_to_database(spark: SparkSession, base: str, url: str | None = No
     return jdbc.read(spark, db_url, "image_catalog").select(
         F.col("root"), F.col("product_id").cast("bigint"), F.col("ext"),
         F.col("updated_at").cast("timestamp_ntz"))
-
-
-def operating_window_filter(markers: DataFrame) -> DataFrame:
-    """Markers whose São Paulo local run time lies inside the operating window."""
-    return markers.where(localtime.in_window(localtime.to_local("run_ts")))

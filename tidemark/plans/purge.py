@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import listing
 from tidemark.plans import common
-from tidemark.session import work_dir
+from tidemark.session import report_dir, work_dir
 from tidemark.sinks import purge
 from tidemark.sources.tables import Tables
 
@@ -41,7 +41,7 @@ def purge_report(spark: SparkSession, base: str, report_path: str | None = None)
     """Dry-run clean-up of each root's latest listing; per-root totals written as a report."""
     t = Tables(spark, base)
     rows = latest_candidates(t).withColumn("status", F.lit(purge.WOULD_DELETE))
-    path = report_path or work_dir(spark, "reports", "purge_report")
+    path = report_dir(spark, "purge_report", report_path)
     purge_summary(spark, base).write.parquet(path)
     total = spark.read.parquet(path).agg(F.sum("candidates").alias("n")).first()["n"]
     log.info("dry run: %s clean-up candidates, nothing deleted (per root at %s)", total, path)
@@ -60,10 +60,11 @@ def purge_folders(spark: SparkSession, folders: DataFrame, manifest: DataFrame,
     """Remove the manifest's files from each root's folder; one outcome row per entry.
 
     ``folders`` maps ``root`` to the ``path`` of its folder; ``remove`` removes
-    one file (``None``: dry run).  Logs the total of candidates, deleted or not.
+    one file (``None``: dry run).  A root without a folder has no files left, so its
+    entries count as deleted.  Logs the total of candidates, deleted or not.
     """
     w = work or work_dir(spark, "purge")
-    m = manifest.select("root", "name").join(folders.select("root", "path"), "root")
+    m = manifest.select("root", "name").join(folders.select("root", "path"), "root", "left")
     out = purge.purge_files(spark, m, w, remove=remove)
     total = out.count()
     log.info("purge (%s): %d candidates", "dry run" if remove is None else "delete", total)

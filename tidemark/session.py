@@ -9,7 +9,6 @@ error, because a machine-local folder is invisible to the other executors.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,6 +58,11 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "tidemark", *parts, uuid.uuid4().hex])
 
 
+def report_dir(spark: SparkSession, name: str, given: str | None = None) -> str:
+    """A new folder for one run's report: below ``given``, or below the shared folder."""
+    return f"{given.rstrip('/')}/{uuid.uuid4().hex}" if given else work_dir(spark, "reports", name)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so the path can be used with ``os`` functions."""
     if path.startswith("file://"):
@@ -66,8 +70,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def ensure_local_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path

@@ -38,11 +38,11 @@ def _delete(remove: Callable[[str], None] | None):
         for pdf in batches:
             status, error = [], []
             for path, name in zip(pdf["path"], pdf["name"]):
-                full = os.path.join(path, name)
-                if remove is None:
-                    status.append(WOULD_DELETE)
+                if remove is None or path is None:
+                    status.append(WOULD_DELETE if remove is None else DELETED)
                     error.append(None)
                     continue
+                full = os.path.join(path, name)
                 try:
                     remove(full)
                     status.append(DELETED)
@@ -67,7 +67,7 @@ def purge_files(spark: SparkSession, manifest: DataFrame, work: str,
     """Remove each manifest entry with ``remove``; return the outcome table at ``work``/outcomes.
 
     ``manifest``: ``root, name`` and ``path`` (the folder holding the file,
-    visible on every executor; defaults to ``root``).  ``remove`` is called
+    visible on every executor; defaults to ``root``; NULL if there is none).  ``remove`` is called
     with the file's full path in the tasks and must raise ``OSError`` on
     failure; ``None`` makes a dry run.  ``work`` must be a new folder.
     Entries are processed in parallel tasks; nothing is collected.

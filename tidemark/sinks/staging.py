@@ -22,18 +22,3 @@ def write_staging(snapshot: DataFrame, location: str) -> DataFrame:
     vt = VersionedTable(snapshot.sparkSession, location)
     vt.publish({"staging": snapshot.select(*STAGING_COLUMNS)}, {"kind": "staging"})
     return vt.read("staging", schemas.IMAGE_CATALOG)
-
-
-def write_staging_jdbc(snapshot: DataFrame, url: str, table: str,
-                       properties: dict[str, str] | None = None,
-                       batchsize: int = 10000) -> None:
-    """Truncate the JDBC staging table and bulk-insert the snapshot.
-
-    Spark's JDBC writer commits per task, which is acceptable for staging: the
-    catalog itself is changed only by the single transaction that follows.
-    Databases whose typed text columns refuse Spark's NULL binding should use
-    :func:`tidemark.sinks.jdbc.load` instead.
-    """
-    (snapshot.select(*STAGING_COLUMNS).write.mode("overwrite")
-     .option("truncate", "true").option("batchsize", str(batchsize))
-     .jdbc(url, table, properties=properties or {}))

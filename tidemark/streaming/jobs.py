@@ -8,8 +8,9 @@ does not depend on how markers are split into micro-batches.
 
 Every job takes ``markers`` (a folder or glob of marker files; by default the
 ``snapshot_markers`` table under ``base``), ``store`` (where versions are
-published) and ``checkpoint`` (Spark's stream checkpoint); both default to
-fresh folders under the cluster's checkpoint folder.
+published) and ``checkpoint`` (Spark's stream checkpoint).  The store defaults to a fresh
+folder under the cluster's checkpoint folder, the checkpoint to a folder beside the store.
+With ``every``, such as ``"1 hour"``, a job keeps looking for new markers until it is stopped.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def _setup(spark: SparkSession, name: str, base: str, markers: str | None, store
            checkpoint: str | None) -> tuple[Tables, str, str, str]:
     t = Tables(spark, base)
     path = store or work_dir(spark, "streams", name)
-    ck = checkpoint or work_dir(spark, "checkpoints", name)
+    ck = checkpoint or f"{path.rstrip('/')}-checkpoint"
     return t, markers or default_markers(base), path, ck
 
 
@@ -58,7 +59,7 @@ def _buckets_of(bt: BucketedTable, roots: DataFrame) -> list[int]:
 
 
 def _catalog_stream(spark: SparkSession, name: str, base: str, markers, store, checkpoint,
-                    files_per_trigger, initial: DataFrame, schema, mode: str, step) -> DataFrame:
+                    files_per_trigger, every, initial: DataFrame, schema, mode: str, step) -> DataFrame:
     """Shared driver of the mirror and touch streams over a bucketed catalog.
 
     ``step(t, qualifying markers, current rows of the touched buckets)`` returns
@@ -79,7 +80,7 @@ def _catalog_stream(spark: SparkSession, name: str, base: str, markers, store, c
         bt.publish("catalog", rows, touched,
                    {"progress": runner.advance_progress(prior, q, applied)}, {"epoch": epoch_id})
 
-    runner.run(spark, src, bt.store, ck, apply, files_per_trigger=files_per_trigger)
+    runner.run(spark, src, ck, apply, files_per_trigger, every)
     return bt.read("catalog", schema)
 
 
@@ -103,35 +104,35 @@ def _touch_step(t: Tables, qual: DataFrame, current: DataFrame):
 
 def mirror_sync_stream(spark: SparkSession, base: str, markers: str | None = None,
                        store: str | None = None, checkpoint: str | None = None,
-                       files_per_trigger: int | None = None) -> DataFrame:
+                       files_per_trigger: int | None = None, every: str | None = None) -> DataFrame:
     """Apply mirror listings to image_catalog as markers arrive; return the final catalog."""
     t = Tables(spark, base)
     return _catalog_stream(spark, "mirror_sync", base, markers, store, checkpoint,
-                           files_per_trigger, t.image_catalog, schemas.IMAGE_CATALOG, "mirror",
+                           files_per_trigger, every, t.image_catalog, schemas.IMAGE_CATALOG, "mirror",
                            _mirror_step)
 
 
 def mirror_sync_in_window_stream(spark: SparkSession, base: str, markers: str | None = None,
                                  store: str | None = None, checkpoint: str | None = None,
-                                 files_per_trigger: int | None = None) -> DataFrame:
+                                 files_per_trigger: int | None = None, every: str | None = None) -> DataFrame:
     """Mirror stream that only applies listings run inside the São Paulo operating window."""
     t = Tables(spark, base)
     return _catalog_stream(spark, "mirror_sync_in_window", base, markers, store, checkpoint,
-                           files_per_trigger, t.image_catalog, schemas.IMAGE_CATALOG,
+                           files_per_trigger, every, t.image_catalog, schemas.IMAGE_CATALOG,
                            "mirror_in_window", _mirror_step)
 
 
 def touch_sync_stream(spark: SparkSession, base: str, markers: str | None = None,
                       store: str | None = None, checkpoint: str | None = None,
-                      files_per_trigger: int | None = None) -> DataFrame:
+                      files_per_trigger: int | None = None, every: str | None = None) -> DataFrame:
     """Apply touch listings to touch_catalog as markers arrive; return the final catalog."""
     t = Tables(spark, base)
     return _catalog_stream(spark, "touch_sync", base, markers, store, checkpoint,
-                           files_per_trigger, t.touch_catalog, schemas.TOUCH_CATALOG, "touch",
+                           files_per_trigger, every, t.touch_catalog, schemas.TOUCH_CATALOG, "touch",
                            _touch_step)
 
 
-def _append_stream(spark, name, base, markers, store, checkpoint, files_per_trigger, rows_of,
+def _append_stream(spark, name, base, markers, store, checkpoint, files_per_trigger, every, rows_of,
                    schema: str) -> DataFrame:
     t, src, path, ck = _setup(spark, name, base, markers, store, checkpoint)
     vt = VersionedTable(spark, path)
@@ -144,7 +145,7 @@ def _append_stream(spark, name, base, markers, store, checkpoint, files_per_trig
         vt.publish({"rows": rows_of(t, qual),
                     "progress": runner.advance_progress(prior, q, qual)}, {"epoch": epoch_id})
 
-    runner.run(spark, src, vt, ck, apply, files_per_trigger=files_per_trigger)
+    runner.run(spark, src, ck, apply, files_per_trigger, every)
     return runner.read_appended(vt, "rows", schema)
 
 
@@ -156,13 +157,13 @@ def _purge_rows(t: Tables, qual: DataFrame) -> DataFrame:
 
 def purge_stream(spark: SparkSession, base: str, markers: str | None = None,
                  store: str | None = None, checkpoint: str | None = None,
-                 files_per_trigger: int | None = None) -> DataFrame:
+                 files_per_trigger: int | None = None, every: str | None = None) -> DataFrame:
     """Clean-up candidates of every qualifying listing, appended once per marker.
 
     Result: one row per (root, name) with the first snapshot that listed it as
     a candidate and status ``would_delete``.
     """
-    rows = _append_stream(spark, "purge", base, markers, store, checkpoint, files_per_trigger,
+    rows = _append_stream(spark, "purge", base, markers, store, checkpoint, files_per_trigger, every,
                           _purge_rows, "root string, name string, snapshot_id bigint")
     return rows.groupBy("root", "name").agg(
         F.min("snapshot_id").alias("first_snapshot_id")).withColumn("status", F.lit(WOULD_DELETE))
@@ -177,19 +178,19 @@ def _reject_rows(t: Tables, qual: DataFrame) -> DataFrame:
 
 def reject_stream(spark: SparkSession, base: str, markers: str | None = None,
                   store: str | None = None, checkpoint: str | None = None,
-                  files_per_trigger: int | None = None) -> DataFrame:
+                  files_per_trigger: int | None = None, every: str | None = None) -> DataFrame:
     """Rejected files of each qualifying mirror listing, with reasons, appended per marker."""
-    return _append_stream(spark, "reject", base, markers, store, checkpoint, files_per_trigger,
+    return _append_stream(spark, "reject", base, markers, store, checkpoint, files_per_trigger, every,
                           _reject_rows,
                           "snapshot_id bigint, root string, name string, reason string")
 
 
 def run_counts_stream(spark: SparkSession, base: str, markers: str | None = None,
                       store: str | None = None, checkpoint: str | None = None,
-                      files_per_trigger: int | None = None) -> DataFrame:
+                      files_per_trigger: int | None = None, every: str | None = None) -> DataFrame:
     """Per-listing run counts emitted as qualifying markers arrive."""
     return _append_stream(
-        spark, "run_counts", base, markers, store, checkpoint, files_per_trigger,
+        spark, "run_counts", base, markers, store, checkpoint, files_per_trigger, every,
         lambda t, qual: counts_for(qual, t.entries),
         "snapshot_id bigint, root string, entries bigint, regular_files bigint, "
         "accepted_files bigint, rejected_files bigint, products bigint")

@@ -10,9 +10,9 @@ id:
 
 * Spark's checkpoint records which marker files each epoch covered, so a
   restarted query resumes where it stopped;
-* an epoch that was already published (the query died after publishing but
-  before Spark recorded the commit) is recognised by its tag and skipped, so
-  no marker is applied twice;
+* markers that come again (the query died after publishing but before Spark
+  recorded the commit, or a new checkpoint reads the folder from the start)
+  no longer qualify against the stored progress, so no marker is applied twice;
 * a failing epoch publishes nothing: the query stops, the catalog stays on
   the previous version, and a restart retries the same epoch.
 
@@ -23,7 +23,6 @@ qualified against everything that arrived before them.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +31,6 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.sinks.versioned import VersionedTable
 
-log = logging.getLogger("tidemark.streaming")
-
 PROGRESS_SCHEMA = "root string, last_seen_snapshot_id bigint, last_applied_snapshot_id bigint"
 
 # (markers of this micro-batch, epoch id) -> None; computes and publishes the next version,
@@ -65,29 +62,17 @@ def advance_progress(prior: DataFrame, seen: DataFrame, applied: DataFrame) -> D
         F.coalesce("_applied", "last_applied_snapshot_id").alias("last_applied_snapshot_id"))
 
 
-def run(spark: SparkSession, markers: str, store: VersionedTable, checkpoint: str,
-        apply: Apply, files_per_trigger: int | None = None, available_now: bool = True,
-        processing_time: str = "1 hour"):
-    """Start the stream; block until all available markers are applied if ``available_now``.
+def run(spark: SparkSession, markers: str, checkpoint: str,
+        apply: Apply, files_per_trigger: int | None = None, every: str | None = None):
+    """Run the stream until all available markers are applied.
 
-    ``store`` is where ``apply`` publishes; its latest commit record carries the
-    epoch id, so an epoch that was already published is skipped when Spark
-    replays it after a restart.  Returns the ``StreamingQuery``.
+    With ``every`` (such as ``"1 hour"``) it looks for new markers at that interval and
+    runs until it is stopped.  Returns the ``StreamingQuery``.
     """
-
-    def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        done = int(store.meta().get("epoch", -1))
-        if epoch_id <= done:
-            log.info("epoch %d already published; skipped", epoch_id)
-            return
-        apply(batch, epoch_id)
-
     w = (marker_stream(spark, markers, files_per_trigger).writeStream
-         .foreachBatch(on_batch).option("checkpointLocation", checkpoint))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-    q = w.start()
-    if available_now:
-        q.awaitTermination()
+         .foreachBatch(apply).option("checkpointLocation", checkpoint))
+    q = (w.trigger(processingTime=every) if every else w.trigger(availableNow=True)).start()
+    q.awaitTermination()
     return q
 
 
