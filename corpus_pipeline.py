@@ -18,13 +18,21 @@ from tidemark.plans.common import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents without a letter; fill in the language where it is missing.
+    """Drop documents without a recognisable language; fill in the language where it is missing.
 
-    If no document has a language to learn from, missing ones stay missing.
+    If no document has a language to learn from, those without a letter go and missing
+    languages stay missing.
     """
-    found = language.identify(docs.where(F.col("text").rlike(r"\p{L}")), language.train(docs))
-    guess = F.when(F.col("lang_pred") != language.UNKNOWN, F.col("lang_pred"))
-    return found.withColumn("lang", F.coalesce("lang", guess)).select(docs.columns)
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    # The other columns travel in one, so that none is replaced by the prediction's.
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("_doc")
+    found = language.identify(docs.select("text", others), model).where(
+        F.col("lang_pred") != language.UNKNOWN)
+    new = {"text": F.col("text"), "lang": F.coalesce("_doc.lang", "lang_pred")}
+    return found.select(*((new[c] if c in new else F.col("_doc")[c]).alias(c)
+                          for c in docs.columns))
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidemark.llm import bpe, chat, language, masked_lm, packing, token_counts
 
 # Made up for the tests: white space, control strings, scripts and lengths that are easy to get wrong.
@@ -146,6 +147,18 @@ def test_language_without_labels_is_unknown(spark):
     assert language.identify(docs, language.train(docs)).first()["lang_pred"] == "und"
 
 
+def test_texts_without_a_language_leave_the_pipeline(spark):
+    rng = random.Random(4)
+    rows = [(i, made_up(x, rng), x, 5) for i, x in enumerate([*WORDS] * 20)]
+    rows += [(100, None, "aa", 5), (101, "12 -- 🙂", "aa", 5), (102, made_up("bb", rng), None, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = {r["doc_id"]: (r["text"], r["lang"], r["score"]) for r in kept.collect()}
+    want = {i: (text, lang or "bb", score) for i, text, lang, score in rows if i not in (100, 101)}
+    assert found == want  # the column called score keeps its own values
+
+
 def test_masked_model_prefers_the_order_it_has_learnt(spark):
     rng = random.Random(2)
     cycle = "one two three four five six seven".split()
