@@ -86,12 +86,14 @@ class Source:
     """A chosen listing per root, turned into a mirror snapshot.
 
     ``snapshot``: (root, snapshot_id, product_id, name, ext, updated_at), failed
-    listings excluded.  ``scope``: roots the sync reconciles.
+    listings excluded.  ``scope``: roots the sync reconciles.  ``files``: regular
+    files of the chosen listings, stored, where the source reads them more than once.
     """
 
     chosen: DataFrame
     snapshot: DataFrame
     scope: DataFrame
+    files: DataFrame | None = None
 
 
 def guarded_source(t: Tables, chosen: DataFrame) -> Source:
@@ -100,11 +102,11 @@ def guarded_source(t: Tables, chosen: DataFrame) -> Source:
     A root is reconciled only when its chosen listing is not failed and holds
     at least one accepted file; otherwise its catalog rows stay as they are.
     """
-    ents = entries_of(t, chosen)
-    snap = materialize(snapshot_of(ents).join(listing.failed_snapshots(ents), "snapshot_id",
-                                              "left_anti"))
+    files = materialize(listing.regular_files(entries_of(t, chosen)).select(*listing.FILE_COLUMNS))
+    snap = materialize(snapshot_of(files).join(listing.failed_snapshots(files), "snapshot_id",
+                                               "left_anti"))
     scope = snap.select("root").distinct()
-    return Source(chosen=chosen, snapshot=snap, scope=scope)
+    return Source(chosen=chosen, snapshot=snap, scope=scope, files=files)
 
 
 def pure_source(t: Tables, chosen: DataFrame) -> Source:
@@ -118,7 +120,7 @@ def latest_mirror_source(t: Tables) -> Source:
 
 
 def first_mirror_source(t: Tables) -> Source:
-    return pure_source(t, first_usable_markers(t, MIRROR))
+    return pure_source(t, materialize(first_usable_markers(t, MIRROR)))
 
 
 def touch_batch(t: Tables, chosen: DataFrame) -> DataFrame:

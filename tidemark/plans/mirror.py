@@ -143,16 +143,15 @@ def mirror_sync_latest(spark: SparkSession, base: str, store: str | None = None,
     src = common.latest_mirror_source(t)
     staged = staging.write_staging(_snap(src), f"{store_path.rstrip('/')}-staging")
     new = mirror.mirror_sync(current, staged, scope=staged.select("root").distinct())
-    latest_ents = listing.distinct_entries(common.entries_of(t, src.chosen), listing.FILE_COLUMNS)
-    files = listing.split_names(listing.regular_files(latest_ents))
+    files = listing.split_names(listing.distinct_entries(src.files))
     rejects = listing.rejected_files(files).select("snapshot_id", "root", "name", "reason")
     rejects.write.parquet(f"{report_path}/rejected_files")
     counts = (listing.accepted_counts(files, ["root"]).select("root", "accepted_files")
               .join(staged.groupBy("root").agg(F.count(F.lit(1)).alias("staged_products")),
                     "root", "left"))
     counts.write.parquet(f"{report_path}/run_counts")
-    totals = counts.agg(F.sum("accepted_files").alias("a"),
-                        F.sum("staged_products").alias("s")).first()
+    totals = spark.read.schema(counts.schema).parquet(f"{report_path}/run_counts").agg(
+        F.sum("accepted_files").alias("a"), F.sum("staged_products").alias("s")).first()
     log.info("mirror sync: %s accepted files, %s staged products (per root at %s/run_counts)",
              totals["a"], totals["s"], report_path)
     vt.publish({"catalog": new}, {"source": "latest listings", "reports": report_path})
