@@ -26,9 +26,19 @@ def to_local(ts: str | Column, zone: str = DEFAULT_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), _col(ts))
 
 
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """``end - start`` of two wall-clock values in microseconds as BIGINT.
+
+    ``timestamp_diff`` would read both in the session's time zone, and be an hour off where
+    that zone changes its clocks.
+    """
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
+
+
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """``end - start`` in seconds as DOUBLE, microseconds kept."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)
+    return micros_between(start, end) / F.lit(1_000_000.0)
 
 
 def in_window(local_ts: str | Column, start: int = WINDOW_START_HOUR,
@@ -73,14 +83,14 @@ def iso_local_text(ts: str | Column, zone: str = DEFAULT_ZONE) -> Column:
     """ISO-8601 text of a UTC instant in ``zone`` with its offset.
 
     ``YYYY-MM-DDTHH:MM:SS``, then ``.ffffff`` only when the microseconds are not
-    zero, then ``+HH:MM``/``-HH:MM``.  The offset is computed as local minus
-    UTC rather than with a ``XXX`` pattern, which would print the session's
-    offset instead of the zone's.
+    zero, then ``+HH:MM``/``-HH:MM``.  The text comes from a cast and the offset is local
+    minus UTC, because ``date_format`` works in the session's zone, which may skip the hour.
     """
     utc = _col(ts)
     local = to_local(utc, zone)
-    frac = F.date_format(local, "SSSSSS")
-    offset_min = F.timestamp_diff("MINUTE", utc, local)
+    text = local.cast("string")  # a fraction's trailing zeros are left out
+    frac = F.substring(text, 21, 6)
+    offset_min = (micros_between(utc, local) / 60_000_000).cast("int")
     sign = F.when(offset_min < 0, F.lit("-")).otherwise(F.lit("+"))
     a = F.abs(offset_min)
     offset = F.concat(
@@ -90,15 +100,18 @@ def iso_local_text(ts: str | Column, zone: str = DEFAULT_ZONE) -> Column:
         F.lpad((a % 60).cast("int").cast("string"), 2, "0"),
     )
     return F.concat(
-        F.date_format(local, "yyyy-MM-dd'T'HH:mm:ss"),
-        F.when(frac != F.lit("000000"), F.concat(F.lit("."), frac)).otherwise(F.lit("")),
+        F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8),
+        F.when(frac != F.lit(""), F.concat(F.lit("."), F.rpad(frac, 6, "0"))).otherwise(F.lit("")),
         offset,
     )
 
 
 def with_local_time(df, ts: str = "run_ts", zone: str = DEFAULT_ZONE, fmt: str | None = None,
                     out: str = "local_text"):
-    """Add the local rendering of ``ts``: ISO-8601 with offset, or ``fmt`` if given."""
+    """Add the local rendering of ``ts``: ISO-8601 with offset, or ``fmt`` if given.
+
+    With ``fmt``, times in an hour that the session's own zone skips come out an hour late.
+    """
     if fmt is None:
         return df.withColumn(out, iso_local_text(ts, zone))
     return df.withColumn(out, F.date_format(to_local(ts, zone), fmt))

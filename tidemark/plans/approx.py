@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import localtime
 from tidemark.operators import listing
 from tidemark.plans import common
 from tidemark.sources.tables import Tables
@@ -36,8 +37,7 @@ def approx_file_age_quantiles(spark: SparkSession, base: str) -> DataFrame:
     ents = listing.distinct_entries(common.entries_of(t, latest), listing.FILE_COLUMNS)
     recs = common.records_of(ents).where(F.col("updated_at").isNotNull())
     aged = recs.join(latest.select("snapshot_id", "run_ts"), "snapshot_id").withColumn(
-        "age", F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.col("run_ts"))
-        / F.lit(1_000_000.0))
+        "age", localtime.seconds_between("updated_at", "run_ts"))
     q = F.percentile_approx("age", [0.5, 0.9], QUANTILE_ACCURACY)
     return aged.groupBy("root").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "root", "n", F.col("_q")[0].alias("p50_age"), F.col("_q")[1].alias("p90_age"))

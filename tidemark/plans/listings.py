@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import names
+from tidemark.functions import localtime, names
 from tidemark.operators import dedup, listing
 from tidemark.operators import markers as mk
 from tidemark.plans import common
@@ -144,8 +144,7 @@ def future_mtime_files(spark: SparkSession, base: str) -> DataFrame:
              .join(runs, "snapshot_id"))
     ahead = files.where(F.col("mtime") > F.col("run_ts"))
     return ahead.select("snapshot_id", "root", "name", "mtime", "run_ts",
-                        (F.timestamp_diff("MICROSECOND", F.col("run_ts"), F.col("mtime"))
-                         / F.lit(1_000_000.0)).alias("ahead_seconds"))
+                        localtime.seconds_between("run_ts", "mtime").alias("ahead_seconds"))
 
 
 def failed_listings(spark: SparkSession, base: str) -> DataFrame:
@@ -237,7 +236,6 @@ def share_size_trend(spark: SparkSession, base: str) -> DataFrame:
     usually a partial copy or a wrong mount; a mirror sync would delete the
     missing products, so this report flags it before the catalog follows.
     """
-    from tidemark.functions import localtime
 
     t = Tables(spark, base)
     runs = mk.distinct_markers(t.markers).select("snapshot_id", "run_ts").distinct()

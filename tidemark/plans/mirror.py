@@ -41,7 +41,7 @@ def truncate_to_seconds(ts: str | Column) -> Column:
     """Whole-second floor of a TIMESTAMP_NTZ, staying TIMESTAMP_NTZ."""
     c = F.col(ts) if isinstance(ts, str) else ts
     epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    frac = F.pmod(F.timestamp_diff("MICROSECOND", epoch, c), F.lit(1_000_000))
+    frac = F.pmod(localtime.micros_between(epoch, c), F.lit(1_000_000))
     return F.timestamp_add("MICROSECOND", -frac, c)
 
 
@@ -212,7 +212,7 @@ def stale_images(spark: SparkSession, base: str, days: int = 365) -> DataFrame:
     src = common.latest_mirror_source(t)
     s = src.snapshot.join(src.chosen.select("snapshot_id", "run_ts"), "snapshot_id")
     old = s.where(F.col("updated_at") < F.col("run_ts") - F.expr(f"INTERVAL {int(days)} DAYS"))
-    age = F.floor(F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.col("run_ts"))
+    age = F.floor(localtime.micros_between("updated_at", "run_ts")
                   / F.lit(86_400_000_000)).cast("bigint")
     return old.select("root", "product_id", "updated_at", age.alias("age_days"))
 
