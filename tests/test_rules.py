@@ -132,6 +132,31 @@ def test_mirror_sync_null_rules(spark, null_safe):
     assert {r["action"] for r in again.collect()} == {"unchanged"}
 
 
+def _rows(df):
+    return Counter(tuple(r)[1:] for r in df.collect())
+
+
+def test_each_mirror_step(spark):
+    target, source = _cat(spark, MIRROR_TARGET), _cat(spark, MIRROR_SOURCE)
+    changed = mirror.changed_rows(target, source).select("root", "product_id", "old_ext", "new_ext",
+                                                         "old_updated_at", "new_updated_at")
+    assert _rows(changed) == Counter([
+        (2, "jpg", "png", T1, T1), (3, "jpg", "jpg", T1, T2), (4, "jpg", "jpg", T2, T1),
+        (8, None, "jpg", T1, T2), (11, "png", "jpg", T1, T1)])
+    assert _rows(mirror.new_rows(target, source)) == Counter([(5, "jpg", T1)])
+    assert _rows(mirror.merge_upsert(target, source)) == Counter([
+        (1, "jpg", T1), (2, "png", T1), (3, "jpg", T2), (4, "jpg", T1), (5, "jpg", T1),
+        (6, "jpg", T1), (7, None, T1), (8, "jpg", T2), (9, "jpg", T1), (10, "jpg", None),
+        (11, "jpg", T1), (11, "jpg", T1), (None, "jpg", T1)])
+    scope = spark.createDataFrame([("/r",)], "root string")
+    gone = Counter([(6, "jpg", T1), (None, "jpg", T1)])
+    columns = ["root", "product_id", "ext", "updated_at"]
+    removed = mirror.delete_missing(target, source, scope, removed=True).select(columns)
+    assert _rows(removed) == gone
+    assert _rows(mirror.delete_missing(target, source, scope).select(columns)) == (
+        Counter(MIRROR_TARGET) - gone)
+
+
 def test_mirror_scope_keeps_other_roots(spark):
     target = _cat(spark, MIRROR_TARGET, "/a").unionByName(_cat(spark, MIRROR_TARGET, "/b"))
     source = _cat(spark, MIRROR_SOURCE, "/a")
