@@ -179,9 +179,29 @@ def test_masked_model_prefers_the_order_it_has_learnt(spark):
 
 
 def test_probabilities_of_all_words_sum_to_one():
-    w = masked_lm.start()
-    ids = np.arange(masked_lm.EDGE)
-    near = np.repeat([[5, 4097 + 9, 2 * 4097 + 4096, 3 * 4097]], len(ids), axis=0)
-    _, _, upper, lower = masked_lm.forward(w, near, ids // masked_lm.HALF)
-    total = upper[ids, ids // masked_lm.HALF] * lower[ids, ids % masked_lm.HALF]
-    assert abs(total.sum() - 1) < 1e-3
+    w = masked_lm.start(5000)
+    ids = np.arange(w["bias0"].shape[1] ** masked_lm.DIGITS)
+    assert len(ids) > 5000
+    total = np.repeat(masked_lm.context(w, np.array([5, 9, 0, 5001, 5000])), len(ids), axis=0)
+    assert abs(np.exp(masked_lm.log_probs(w, total, ids)).sum() - 1) < 1e-3
+
+
+def test_unknown_words_score_below_every_word_of_the_corpus(spark):
+    # Made-up words: a few hundred frequent ones, and nonsense that no document has.
+    rng = random.Random(6)
+    known = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrstvz"]
+    texts = [(" ".join(rng.choices(known, k=300)),) for _ in range(200)]
+    model = masked_lm.train(spark.createDataFrame(texts, "text string").repartition(2))
+    tests = [(w, True) for w in known] + [(f"q{i}xj{i}", False) for i in range(2000)]
+    rows = masked_lm.score(spark.createDataFrame(tests, "text string, known boolean"),
+                           model).collect()
+    assert min(r["log_prob"] for r in rows if r["known"]) > max(
+        r["log_prob"] for r in rows if not r["known"])
+
+
+def test_words_with_an_id_grow_with_the_corpus(spark):
+    def ids(size):
+        texts = [(" ".join(f"w{i % k}" for i in range(size)),) for k in (7, 50, 400, 3000)]
+        return masked_lm.learn_words(spark.createDataFrame(texts, "text string")).rare
+
+    assert 50 <= ids(1000) < ids(10000)
