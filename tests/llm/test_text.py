@@ -205,3 +205,11 @@ def test_words_with_an_id_grow_with_the_corpus(spark):
         return masked_lm.learn_words(spark.createDataFrame(texts, "text string")).rare
 
     assert 50 <= ids(1000) < ids(10000)
+
+
+def test_every_word_is_predicted_once_in_training():
+    words = masked_lm.Vocabulary(np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(256, int),
+                                 np.zeros((1, 1, 1)))
+    trainer = masked_lm.Trainer(words.rare)
+    trainer.study(*words.read([b"one two", b"", b"three " * 5000])[:2])
+    assert trainer.seen["bias0"].sum() == 5002

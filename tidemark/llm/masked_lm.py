@@ -9,9 +9,9 @@ it and predicts the id between them in three steps, each given the digits alread
 document's score is the sum of the log-probabilities of all its words, each given its
 neighbours.
 
-Every partition trains on all its documents, from the same start, with a fixed share of the
-positions masked.  Each row of the weights is then averaged over the partitions that changed
-it, by how often they did.
+Every partition trains on all its documents, from the same start, and predicts each of their
+words once.  Each row of the weights is then averaged over the partitions that changed it, by
+how often they did.
 """
 
 from __future__ import annotations
@@ -27,15 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.corpus import read
-from tidemark.llm.shingles import BLANK, groups_of, mix, word_hashes
+from tidemark.llm.shingles import BLANK, groups_of, word_hashes
 from tidemark.plans.common import materialize
 
 #: Words before and after a position that the network sees, its width, and digits of an id.
 AROUND, WIDTH, DIGITS = 2, 32, 3
 #: Words with an id of their own: this many times the root of the number of words.
 OFTEN = 2
-#: One masked position in MASKED takes part in training; positions in a batch; step size.
-MASKED, BATCH, RATE = 6, 2048, 0.1
+#: Positions in a batch and step size.
+BATCH, RATE = 2048, 0.1
 #: Rows in one piece of a model, and partitions' models added up at once.
 PIECE, TOGETHER = 512, 256
 #: Bytes as they are spelt: A-Z in lower case, and any white space as a blank.
@@ -207,7 +207,7 @@ def log_probs(w: Weights, total: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 class Trainer:
-    """Adagrad steps on batches of masked positions."""
+    """Adagrad steps on batches of positions."""
 
     def __init__(self, rare: int) -> None:
         self.weights = start(rare)
@@ -228,6 +228,13 @@ class Trainer:
         self.squares[name][at] = squares
         self.weights[name][at] -= RATE * gradient / np.sqrt(squares)
 
+    def study(self, line: np.ndarray, spots: np.ndarray) -> None:
+        """Learn from every word, in batches."""
+        for at in range(0, len(spots), BATCH):
+            some = spots[at:at + BATCH]
+            low = some[0] - AROUND
+            self.learn(line[low:some[-1] + AROUND + 1], some - low)
+
     def learn(self, line: np.ndarray, spots: np.ndarray) -> None:
         """Predict the words at ``spots`` of ``line`` from their neighbours."""
         ids = line[spots]
@@ -299,17 +306,10 @@ def train(docs: DataFrame) -> Model:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        trainer, turn = Trainer(shared.value.rare), np.uint64(0)
+        trainer = Trainer(shared.value.rare)
         for texts in (bytes_of(batch) for batch in batches):
             for begin, end in groups_of(texts):
-                line, spots, _ = shared.value.read(texts[begin:end])
-                masked = mix(np.arange(len(spots), dtype=np.uint64) + turn) % np.uint64(MASKED) == 0
-                turn += np.uint64(len(spots))
-                spots = spots[masked]
-                for at in range(0, len(spots), BATCH):
-                    some = spots[at:at + BATCH]
-                    low = some[0] - AROUND
-                    trainer.learn(line[low:some[-1] + AROUND + 1], some - low)
+                trainer.study(*shared.value.read(texts[begin:end])[:2])
         if pieces := list(trainer.pieces()):
             yield batch_of(pieces, TaskContext.get().partitionId())
 
