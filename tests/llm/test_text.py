@@ -90,6 +90,11 @@ def test_exact_complements_waste_nothing():
     assert sum(times for times, _ in plan) == -(-int((counts * np.arange(101)).sum()) // 100)
 
 
+def test_a_gap_is_filled_by_another_combination_if_the_first_is_not_available():
+    counts = np.bincount([20, 30, 35, 35, 50, 55, 60], minlength=101)
+    assert sum(times for times, _ in packing.plan_sequences(counts)) == 3
+
+
 def test_packing_nothing_and_wrong_lengths(spark):
     empty = spark.createDataFrame([], "length long, other string")
     assert packing.pack(empty).count() == 0

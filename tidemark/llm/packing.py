@@ -34,27 +34,33 @@ class Complements:
         self.left = counts.copy()
         self.pairs: dict[int, tuple[int, int] | None] = {}
 
-    def pair(self, total: int) -> tuple[int, int] | None:
-        """Two available lengths with this sum, the largest first."""
+    def pair(self, total: int, held: tuple[int, ...]) -> tuple[int, int] | None:
+        """Two lengths with this sum, available together with ``held``, the largest first."""
         found = self.pairs.get(total, ())
-        if found is None or found and self.times(found):
+        if found is None or found and self.times((*held, *found)):
             return found
         low = np.arange(1, total // 2 + 1)
         enough = (self.left[low] > 0) & (self.left[total - low] > 0)
         if total % 2 == 0 and len(low):
             enough[-1] = self.left[total // 2] > 1
         spots = np.flatnonzero(enough)
-        self.pairs[total] = (total - int(low[spots[0]]), int(low[spots[0]])) if len(spots) else None
-        return self.pairs[total]
+        if not len(spots):
+            self.pairs[total] = None
+        # A length is in one pair only, so each held length rules out at most one.
+        for small in low[spots[:len(held) + 1]].tolist():
+            if self.times((*held, total - small, small)):
+                self.pairs[total] = (total - small, small)
+                return self.pairs[total]
+        return None
 
-    def fill(self, gap: int) -> tuple[int, ...] | None:
-        """One, two or three available lengths that fill ``gap`` exactly."""
-        if self.left[gap]:
+    def fill(self, first: int, gap: int) -> tuple[int, ...] | None:
+        """One, two or three lengths that fill ``gap`` exactly, available together with ``first``."""
+        if self.times((first, gap)):
             return (gap,)
-        if found := self.pair(gap):
+        if found := self.pair(gap, (first,)):
             return found
         for third in np.flatnonzero(self.left[:gap])[::-1].tolist():
-            if (found := self.pair(gap - third)) and self.times((third, *found)):
+            if found := self.pair(gap - third, (first, third)):
                 return (third, *found)
         return None
 
@@ -71,11 +77,11 @@ def plan_sequences(counts: np.ndarray) -> list[tuple[int, list[tuple[int, int]]]
     capacity, stock, plan = len(counts) - 1, Complements(counts), []
     for first in range(capacity, 0, -1):
         while stock.left[first]:
-            rest = stock.fill(capacity - first) if first < capacity else ()
-            alike = (first, *rest) if rest is not None else ()
-            times = stock.times(alike) if alike else 0
-            if not times:
+            rest = stock.fill(first, capacity - first) if first < capacity else ()
+            if rest is None:
                 break
+            alike = (first, *rest)
+            times = stock.times(alike)
             for length in alike:
                 stock.left[length] -= times
             plan.append((times, [(x, alike.count(x)) for x in dict.fromkeys(alike)]))
