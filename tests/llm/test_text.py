@@ -147,6 +147,13 @@ def test_language_is_found_in_held_out_texts(spark):
         assert r["lang_pred"] == r["want"] and 0 <= r["score"] <= 1
 
 
+def test_copies_do_not_crowd_out_other_texts_of_a_language(spark, monkeypatch):
+    monkeypatch.setattr(language, "fit", lambda texts, languages: sorted(zip(languages, texts)))
+    rows = [(text, lang) for lang in WORDS for text in WORDS[lang] for _ in range(10)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert language.train(docs, per_language=6) == sorted((b, a) for a, b in set(rows))
+
+
 def test_language_without_labels_is_unknown(spark):
     docs = spark.createDataFrame([("text", None)], "text string, lang string")
     assert language.identify(docs, language.train(docs)).first()["lang_pred"] == "und"

@@ -89,16 +89,21 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 192, ridge: flo
 
 
 def train(docs: DataFrame, per_language: int = 200) -> Model:
-    """Fit a model on at most ``per_language`` labelled texts of each language.
+    """Fit a model on at most ``per_language`` different labelled texts of each language.
 
-    ``docs`` has text and lang.  The choice depends only on the texts.  Texts without a letter
-    and rows without a language are left out.  With none at all, the model knows no language.
+    ``docs`` has text and lang.  The choice depends only on the texts, and copies of a text count
+    once.  Texts without a letter and rows without a language are left out.  With none at all,
+    the model knows no language.  ``docs`` is read twice, so that only hashes are shuffled.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (docs.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
-              .select("text", "lang").withColumn("_n", F.row_number().over(order))
-              .where(F.col("_n") <= per_language).orderBy("_n", "lang").select("text", "lang"))
-    rows = sample.collect()
+    known = (docs.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
+             .select("text", "lang", F.xxhash64("text").alias("_hash")))
+    order = Window.partitionBy("lang").orderBy("_hash")
+    chosen = {(r["lang"], r["_hash"]): r["_n"] for r in known.select("lang", "_hash").distinct()
+              .withColumn("_n", F.row_number().over(order))
+              .where(F.col("_n") <= per_language).collect()}
+    found = known.where(F.col("_hash").isin([h for _, h in chosen])).distinct().collect()
+    rows = sorted((r for r in found if (r["lang"], r["_hash"]) in chosen),
+                  key=lambda r: (chosen[r["lang"], r["_hash"]], r["lang"], r["text"]))
     if not rows:
         return Model([], np.zeros((LONGEST * FEATURES, 0), np.float32))
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
