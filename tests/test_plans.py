@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.conftest import data_dir
-from tidemark.plans import common, listings, mirror
+from tidemark.plans import approx, common, listings, mirror, purge
 from tidemark.sources.tables import Tables
 
 
@@ -54,3 +54,11 @@ def test_selected_listings_are_dealt_out_by_their_full_key(spark):
     for text, key in ((plan, "name"), (snapshot, "product_id")):
         join = text.index("SortMergeJoin")
         assert re.search(rf"hashpartitioning\(snapshot_id#\d+L, {key}#\d+L?,", text[:join])
+
+
+def test_names_are_tested_only_in_chosen_listings(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    for source in (common.first_mirror_source, common.latest_mirror_source):
+        assert "dir_entries" not in plan_of(source(t).snapshot)
+    for job in (listings.top_reject_roots, purge.purge_summary, approx.approx_file_age_quantiles):
+        assert "dir_entries" not in plan_of(job(spark, data_dir("sf0.001")))

@@ -38,6 +38,7 @@ NAME_CASES = [
     ("", "", None, None, "non_numeric", True),
     (" 9.jpg", " 9", "jpg", None, "non_numeric", False),
     ("été.jpg", "été", "jpg", None, "non_numeric", True),
+    ("0" * 50 + "7.jpg", "0" * 50 + "7", "jpg", 7, None, False),
 ]
 
 

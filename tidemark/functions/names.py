@@ -31,9 +31,6 @@ from pyspark.sql import functions as F
 # Last dot not inside a leading run of dots; DOTALL so names with newlines split too.
 SPLIT_PATTERN = r"(?s)\A(\.*[^.].*)\.([^.]*)\z"
 
-# One or more ASCII digits, nothing else (no sign, no spaces).
-DECIMAL_STEM_PATTERN = r"\A[0-9]+\z"
-
 # Largest signed 64-bit value: the catalog's product code is a BIGINT.
 MAX_PRODUCT_ID = 9223372036854775807
 
@@ -120,39 +117,28 @@ def decimal_digits() -> tuple[str, str]:
 def ascii_digits(text: str | Column) -> Column:
     """Text with the decimal digits of every script written in ASCII."""
     t = _col(text)
-    return F.when(t.rlike(r"[^\x00-\x7F]"), F.translate(t, *decimal_digits())).otherwise(t)
+    return F.when(F.octet_length(t) != F.char_length(t), F.translate(t, *decimal_digits())
+                  ).otherwise(t)
 
 
 def is_decimal_stem(stem_col: str | Column = "stem") -> Column:
     """True when the untrimmed stem is only Unicode decimal digits."""
-    return ascii_digits(stem_col).rlike(DECIMAL_STEM_PATTERN)
+    s = ascii_digits(stem_col)
+    return (F.btrim(s, F.lit("0123456789")) == "") & (s != "")
 
 
-def stem_value(stem_col: str | Column = "stem") -> Column:
-    """Numeric value of an all-digit stem as DECIMAL(38,0); NULL if not all digits.
+def product_id(stem_col: str | Column = "stem") -> Column:
+    """BIGINT product code of an accepted stem, NULL for rejected ones.
 
     Digits count by value in every script, so ``'١٢'`` gives 12, and leading zeros vanish.
-    Longer-than-38-digit values give NULL and are treated as overflow by
-    :func:`reject_reason`.
     """
-    s = ascii_digits(stem_col)
-    return F.when(s.rlike(DECIMAL_STEM_PATTERN), s.try_cast("decimal(38,0)"))
-
-
-def product_id(stem_col: str | Column = "stem") -> Column:
-    """BIGINT product code of an accepted stem, NULL for rejected ones."""
-    v = stem_value(stem_col)
-    return F.when(v <= F.lit(MAX_PRODUCT_ID), v.cast("bigint"))
+    return F.when(is_decimal_stem(stem_col), ascii_digits(stem_col).try_cast("bigint"))
 
 
 def reject_reason(stem_col: str | Column = "stem") -> Column:
     """NULL for accepted stems, else ``key_overflow`` or ``non_numeric``."""
-    s = _col(stem_col)
-    v = stem_value(s)
-    return (
-        F.when(~is_decimal_stem(s), F.lit(REASON_NON_NUMERIC))
-        .when(v.isNull() | (v > F.lit(MAX_PRODUCT_ID)), F.lit(REASON_KEY_OVERFLOW))
-    )
+    return (F.when(~is_decimal_stem(stem_col), F.lit(REASON_NON_NUMERIC))
+            .when(product_id(stem_col).isNull(), F.lit(REASON_KEY_OVERFLOW)))
 
 
 def stripped_stem(stem_col: str | Column = "stem") -> Column:

@@ -93,12 +93,18 @@ def with_acceptance(files: DataFrame) -> DataFrame:
 
 def numeric_files(files: DataFrame) -> DataFrame:
     """Files whose untrimmed stem is a decimal number within BIGINT (any extension)."""
-    return with_acceptance(files).where(F.col("reason").isNull())
+    if "stem" not in files.columns:
+        files = split_names(files)
+    return files.where(names.product_id("stem").isNotNull()).withColumn(
+        "product_id", names.product_id("stem"))
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """Files the numeric-name test drops, with ``reason``; the complement of numeric_files."""
-    return with_acceptance(files).where(F.col("reason").isNotNull())
+    if "stem" not in files.columns:
+        files = split_names(files)
+    return files.where(names.product_id("stem").isNull()).withColumn(
+        "reason", names.reject_reason("stem"))
 
 
 def typed_records(files: DataFrame) -> DataFrame:
@@ -106,10 +112,8 @@ def typed_records(files: DataFrame) -> DataFrame:
 
     Keeps every other input column (``snapshot_id``, ``root``, ``name`` ...).
     """
-    out = numeric_files(files)
-    return (out.withColumn("ext", F.lower("ext"))
-            .withColumnRenamed("mtime", "updated_at")
-            .drop("reason"))
+    return (numeric_files(files).withColumn("ext", F.lower("ext"))
+            .withColumnRenamed("mtime", "updated_at"))
 
 
 def purge_candidates(files: DataFrame) -> DataFrame:

@@ -34,8 +34,8 @@ def approx_file_age_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Median and 90th-percentile file age (seconds) in each root's latest listing."""
     t = Tables(spark, base)
     latest = common.latest_markers(t)
-    ents = listing.distinct_entries(common.entries_of(t, latest), listing.FILE_COLUMNS)
-    recs = common.records_of(ents).where(F.col("updated_at").isNotNull())
+    files = listing.distinct_entries(common.chosen_files(t, latest))
+    recs = common.records_of(files).where(F.col("updated_at").isNotNull())
     aged = recs.join(latest.select("snapshot_id", "run_ts"), "snapshot_id").withColumn(
         "age", localtime.seconds_between("updated_at", "run_ts"))
     q = F.percentile_approx("age", [0.5, 0.9], QUANTILE_ACCURACY)

@@ -49,6 +49,15 @@ def entries_of(t: Tables, chosen: DataFrame) -> DataFrame:
     return listing.entries_for(t.entries, chosen)
 
 
+def chosen_files(t: Tables, chosen: DataFrame) -> DataFrame:
+    """Regular files of the chosen listings, stored.
+
+    Choosing comes first this way.  In one plan, Spark would move tests of names below the
+    join that chooses, and apply them to every entry of the table.
+    """
+    return materialize(listing.regular_files(entries_of(t, chosen)).select(*listing.FILE_COLUMNS))
+
+
 def records_of(entries: DataFrame) -> DataFrame:
     """Accepted regular files as typed records (duplicates kept; dedup as needed)."""
     return listing.typed_records(listing.split_names(listing.regular_files(entries)))
@@ -102,7 +111,7 @@ def guarded_source(t: Tables, chosen: DataFrame) -> Source:
     A root is reconciled only when its chosen listing is not failed and holds
     at least one accepted file; otherwise its catalog rows stay as they are.
     """
-    files = materialize(listing.regular_files(entries_of(t, chosen)).select(*listing.FILE_COLUMNS))
+    files = chosen_files(t, chosen)
     snap = materialize(snapshot_of(files).join(listing.failed_snapshots(files), "snapshot_id",
                                                "left_anti"))
     scope = snap.select("root").distinct()
@@ -111,7 +120,7 @@ def guarded_source(t: Tables, chosen: DataFrame) -> Source:
 
 def pure_source(t: Tables, chosen: DataFrame) -> Source:
     """Sync source where every chosen root is reconciled, an empty listing emptying it."""
-    snap = materialize(snapshot_of(entries_of(t, chosen)))
+    snap = materialize(snapshot_of(chosen_files(t, chosen)))
     return Source(chosen=chosen, snapshot=snap, scope=chosen.select("root"))
 
 

@@ -218,9 +218,8 @@ def top_reject_roots(spark: SparkSession, base: str) -> DataFrame:
     """The ten roots with the most rejected files in their latest complete listing."""
     t = Tables(spark, base)
     latest = common.latest_markers(t)
-    ents = listing.distinct_entries(common.entries_of(t, latest), listing.FILE_COLUMNS)
-    rej = (listing.rejected_files(listing.split_names(listing.regular_files(ents)))
-           .groupBy("root").agg(F.count(F.lit(1)).alias("rejected")))
+    files = listing.distinct_entries(common.chosen_files(t, latest))
+    rej = (listing.rejected_files(files).groupBy("root").agg(F.count(F.lit(1)).alias("rejected")))
     per_root = latest.select("root").join(rej, "root", "left").select(
         "root", F.coalesce(F.col("rejected"), F.lit(0)).cast("bigint").alias("rejected"))
     # Top-k: each partition keeps its best ten before the single merge task.

@@ -22,9 +22,8 @@ DRY_RUN = "dry_run"
 def latest_candidates(t: Tables) -> DataFrame:
     """Clean-up candidates of each root's latest complete listing: root, snapshot_id, name."""
     latest = common.latest_markers(t)
-    ents = listing.distinct_entries(common.entries_of(t, latest), listing.FILE_COLUMNS)
-    return listing.purge_candidates(listing.regular_files(ents)).select("root", "snapshot_id",
-                                                                        "name")
+    files = listing.distinct_entries(common.chosen_files(t, latest))
+    return listing.purge_candidates(files).select("root", "snapshot_id", "name")
 
 
 def purge_summary(spark: SparkSession, base: str) -> DataFrame:
