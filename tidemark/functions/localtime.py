@@ -115,3 +115,16 @@ def with_local_time(df, ts: str = "run_ts", zone: str = DEFAULT_ZONE, fmt: str |
     if fmt is None:
         return df.withColumn(out, iso_local_text(ts, zone))
     return df.withColumn(out, F.date_format(to_local(ts, zone), fmt))
+
+
+def next_run(ts: str | Column, zone: str = DEFAULT_ZONE, start: int = WINDOW_START_HOUR,
+             end: int = WINDOW_END_HOUR) -> Column:
+    """First hourly run at or after a UTC wall-clock value, in UTC.
+
+    Runs start at every full local hour of the operating window ``[start:00, end:00)``.
+    """
+    local = to_local(ts, zone)
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    to_hour = F.pmod(-micros_between(epoch, local), F.lit(3_600_000_000)) / F.lit(1_000_000)
+    full = local + F.make_dt_interval(secs=to_hour.cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), next_open(full, start, end))

@@ -200,6 +200,20 @@ def product_coverage_across_roots(spark: SparkSession, base: str) -> DataFrame:
             .agg(F.count_distinct("root").alias("roots")))
 
 
+def unresolved_image_links(spark: SparkSession, base: str) -> DataFrame:
+    """Catalog rows after the latest sync whose link ``<product code>.<extension>`` is no file.
+
+    ``file_name`` is the product's current picture, such as ``007.jpg`` or ``7.JPG``.
+    """
+    src, new = latest_catalog(Tables(spark, base))
+    link = F.concat_ws(".", F.col("product_id").cast("string"), "ext")
+    rows = new.select("root", "product_id", "ext", link.alias("link")).distinct()
+    chosen = src.snapshot.select("root", "product_id", F.col("name").alias("file_name"))
+    files = src.files.select("root", F.col("name").alias("link"))
+    return (rows.join(chosen, ["root", "product_id"]).join(files, ["root", "link"], "left_anti")
+            .select("root", "product_id", "ext", "link", "file_name"))
+
+
 def extension_mix(spark: SparkSession, base: str) -> DataFrame:
     """Products per lower-case extension in each mirror root's latest snapshot."""
     snap = common.latest_mirror_source(Tables(spark, base)).snapshot

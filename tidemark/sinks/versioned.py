@@ -23,6 +23,7 @@ import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 log = logging.getLogger("tidemark.publish")
@@ -131,14 +132,16 @@ class BucketedTable:
         self.buckets = buckets
 
     def bucket_of(self, col):
-        from pyspark.sql import functions as F
         return F.pmod(F.hash(col), F.lit(self.buckets))
 
+    def buckets_holding(self, rows: DataFrame) -> list[int]:
+        """Buckets of the keys in ``rows``: at most ``buckets`` small integers."""
+        return [r[0] for r in rows.select(self.bucket_of(F.col(self.key))).distinct().collect()]
+
     def _map(self, version: int | None = None) -> dict[str, int]:
         return {str(k): int(v) for k, v in self.store.meta(version).get("bucket_map", {}).items()}
 
     def _write(self, version: int, table: str, df: DataFrame) -> list[int]:
-        from pyspark.sql import functions as F
         path = self.store.version_path(version, table)
         df.withColumn("root_bucket", self.bucket_of(F.col(self.key))).write.partitionBy(
             "root_bucket").parquet(path)

@@ -53,11 +53,6 @@ def _qualified(batch: DataFrame, prior: DataFrame) -> tuple[DataFrame, DataFrame
     return q, q.where(F.col("qualifies")).select(*MARKER_COLUMNS)
 
 
-def _buckets_of(bt: BucketedTable, roots: DataFrame) -> list[int]:
-    """Buckets holding ``roots``: at most ``bt.buckets`` small integers."""
-    return [r[0] for r in roots.select(bt.bucket_of(F.col("root"))).distinct().collect()]
-
-
 def _catalog_stream(spark: SparkSession, name: str, base: str, markers, store, checkpoint,
                     files_per_trigger, every, initial: DataFrame, schema, mode: str, step) -> DataFrame:
     """Shared driver of the mirror and touch streams over a bucketed catalog.
@@ -74,7 +69,7 @@ def _catalog_stream(spark: SparkSession, name: str, base: str, markers, store, c
     def apply(batch: DataFrame, epoch_id: int) -> None:
         prior = bt.store.read("progress", runner.PROGRESS_SCHEMA)
         q, qual = _qualified(mode_filter(t, batch, mode), prior)
-        touched = _buckets_of(bt, qual)
+        touched = bt.buckets_holding(qual)
         current = bt.read("catalog", schema, touched)
         rows, applied = step(t, qual, current)
         bt.publish("catalog", rows, touched,
