@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark import schemas
+from tests.conftest import data_dir
+from tidemark.plans import ingest
 from tidemark.plans import purge as plans_purge
+from tidemark.plans import share as plans_share
 from tidemark.sinks import purge
 from tidemark.sinks.versioned import VersionedTable
 from tidemark.sources.scan import scan_files
@@ -132,3 +135,33 @@ def test_purge_returns_entries_of_roots_without_a_folder(spark, scratch):
     out = plans_purge.purge_folders(spark, folders, manifest, remove=os.remove,
                                     work=os.path.join(scratch, "work"))
     assert [tuple(r) for r in out.collect()] == [("/mnt/gone", "a b.jpg", "deleted", None)]
+
+
+def test_purge_finds_names_that_are_not_utf8(spark, scratch):
+    share = os.path.join(scratch, "share")
+    os.makedirs(share)
+    names = [b"caf\xe9.jpg", b"\\xe9.jpg", b"10.jpg"]
+    for name in names:
+        open(os.path.join(os.fsencode(share), name), "wb").close()
+    roots = spark.createDataFrame([("/mnt/a", share)], "root string, path string")
+    manifest = scan_files(spark, roots).where("name != '10.jpg'").select("root", "name")
+    out = plans_purge.purge_folders(spark, roots, manifest, remove=os.remove,
+                                    work=os.path.join(scratch, "work"))
+    assert {(r["name"], r["status"]) for r in out.collect()} == {
+        ("caf\\xe9.jpg", "deleted"), ("\\xe9.jpg", "deleted")}
+    assert os.listdir(share) == ["10.jpg"]
+
+
+def test_share_sync_and_ingest_run_again_with_the_same_paths(spark, scratch):
+    share, store, reports = (os.path.join(scratch, x) for x in ("share", "store", "reports"))
+    os.makedirs(share)
+    folders = spark.createDataFrame([("/mnt/a", share)], "root string, path string")
+    empty = spark.createDataFrame([], schemas.IMAGE_CATALOG)
+    for codes in ([1], [1, 2]):
+        open(os.path.join(share, f"{codes[-1]}.jpg"), "wb").close()
+        got = plans_share.mirror_sync_from_share(spark, folders, empty, store, reports)
+        assert sorted(r["product_id"] for r in got.collect()) == codes
+    assert len(os.listdir(reports)) == 2
+    first, second = (ingest.listing_ingest(spark, data_dir("sf0.001"), os.path.join(scratch, "out")).count()
+                     for _ in range(2))
+    assert first == second > 0

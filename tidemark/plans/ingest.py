@@ -3,8 +3,8 @@
 Output is a clean listing table (one row per snapshot_id and name, values as
 stored, with the marker's run time) plus a quarantine table of the listings
 left out and why: ``no_marker`` (never completed) or ``failed`` (a regular
-file vanished while it was listed).  Both are written as Parquet; the clean
-table is returned read back.
+file vanished while it was listed).  Both are published together as a
+version, so a further run replaces them for readers; the clean table is returned read back.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from tidemark import schemas
 from tidemark.operators import listing
 from tidemark.operators import markers as mk
 from tidemark.session import work_dir
+from tidemark.sinks.versioned import VersionedTable
 from tidemark.sources.tables import Tables
 
 log = logging.getLogger("tidemark.ingest")
@@ -39,14 +40,14 @@ def listing_ingest(spark: SparkSession, base: str, out: str | None = None) -> Da
                   .select("snapshot_id", "root",
                           F.when(F.col("run_ts").isNull(), F.lit("no_marker"))
                           .otherwise(F.lit("failed")).alias("reason")))
-    quarantine.write.parquet(f"{dest}/quarantine")
     clean = (t.entries.join(runs, "snapshot_id")
              .join(failed, "snapshot_id", "left_anti")
              .select(*CLEAN_COLUMNS)
              .repartition(*listing.LISTING_KEY)
              .distinct())
-    clean.write.parquet(f"{dest}/clean")
-    log.info("listing ingest: clean table at %s/clean, quarantine at %s/quarantine", dest, dest)
+    table = VersionedTable(spark, dest)
+    version = table.publish({"clean": clean, "quarantine": quarantine})
+    log.info("listing ingest: clean and quarantine tables in version %d of %s", version, dest)
     clean_schema = T.StructType([*schemas.DIR_ENTRIES.fields,
                                  T.StructField("run_ts", T.TimestampNTZType(), False)])
-    return spark.read.schema(clean_schema).parquet(f"{dest}/clean")
+    return table.read("clean", clean_schema)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import dedup, listing, mirror
-from tidemark.session import work_dir
+from tidemark.session import report_dir, work_dir
 from tidemark.sinks import staging
 from tidemark.sinks.versioned import VersionedTable
 from tidemark.sources.scan import scan_files
@@ -26,8 +26,12 @@ log = logging.getLogger("tidemark.share")
 
 def mirror_sync_from_listing(spark: SparkSession, scanned: DataFrame, catalog: DataFrame,
                              store: str | None = None, reports: str | None = None) -> DataFrame:
-    """Mirror ``catalog`` to a scanned listing (``root, name, is_file, mtime``); return it published."""
-    report_path = reports or work_dir(spark, "reports", "mirror_sync_from_share")
+    """Mirror ``catalog`` to a scanned listing (``root, name, is_file, mtime``); return it published.
+
+    With the same ``store`` and ``reports``, a further run goes on from the catalog published
+    last and adds a report of its own.
+    """
+    report_path = report_dir(spark, "mirror_sync_from_share", reports)
     scanned.write.parquet(f"{report_path}/listing")
     fixed = spark.read.schema("root string, name string, is_file boolean, mtime timestamp_ntz"
                               ).parquet(f"{report_path}/listing")

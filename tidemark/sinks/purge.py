@@ -2,7 +2,9 @@
 
 The manifest is written before anything is removed, so a retried task
 re-reads the same entries; deleting a file that is already gone counts as
-``deleted``.  Every entry yields one outcome row (``would_delete``, ``deleted``
+``deleted``.  Bytes that aren't
+UTF-8 stand as ``\\xNN`` in a manifest, as in a scan; the file is found by what it would be
+called there.  Every entry yields one outcome row (``would_delete``, ``deleted``
 or ``error`` with the failure text), and all outcomes are written at once as a
 table, so a failure is recorded instead of stopping the rest.
 
@@ -33,8 +35,19 @@ log = logging.getLogger("tidemark.purge")
 WOULD_DELETE, DELETED, ERROR = "would_delete", "deleted", "error"
 
 
+def _not_utf8(folder: str) -> dict[str, str]:
+    """Names in a folder that aren't UTF-8, by the text that a scan returns for them."""
+    try:
+        with os.scandir(os.fsencode(folder)) as entries:
+            found = {e.name.decode("utf-8", "backslashreplace"): e.name for e in entries}
+    except OSError:
+        return {}
+    return {text: os.fsdecode(name) for text, name in found.items() if text.encode() != name}
+
+
 def _delete(remove: Callable[[str], None] | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        renamed: dict[str, dict[str, str]] = {}
         for pdf in batches:
             status, error = [], []
             for path, name in zip(pdf["path"], pdf["name"]):
@@ -42,6 +55,10 @@ def _delete(remove: Callable[[str], None] | None):
                     status.append(WOULD_DELETE if remove is None else DELETED)
                     error.append(None)
                     continue
+                if "\\x" in name and not os.path.lexists(os.path.join(path, name)):
+                    if path not in renamed:
+                        renamed[path] = _not_utf8(path)
+                    name = renamed[path].get(name, name)
                 full = os.path.join(path, name)
                 try:
                     remove(full)
