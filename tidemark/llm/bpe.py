@@ -28,8 +28,11 @@ NO_PAIR = np.int64(1) << 40
 SEPARATORS = re.compile("[\x1c-\x1f]")
 CHUNK = re.compile(r"[\S\x1c-\x1f]+")
 #: Words, digits and signs of common Latin text; other chunks are split by the tokenizer itself.
-LATIN = re.compile(r"[!-~¡-¬®-ÿ]+")
-PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^a-z0-9ªµºß-öø-ÿ²³¹¼-¾]+")
+LATIN = re.compile(r"^[!-~¡-¬®-ÿ]+$", re.MULTILINE)
+PIECES = re.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]"
+                    r"|[^\na-z0-9ªµºß-öø-ÿ²³¹¼-¾]+")
+#: Stands between the ids of two chunks.  No id has a highest byte other than zero.
+BETWEEN = b"\xff\xff\xff\xff"
 
 
 def byte_symbols() -> list[str]:
@@ -67,68 +70,75 @@ class WordBpe:
         self.keys, self.ranks, self.merged = keys[order], order.astype(np.int64), merged[order]
         self.keep, self.known = keep, {}
 
-    def merge(self, words: list[bytes]) -> list[np.ndarray]:
+    def look_up(self, ids: np.ndarray, word: np.ndarray, spots: np.ndarray
+                ) -> tuple[np.ndarray, np.ndarray]:
+        """Rank of the pair that starts at each spot, and the token it merges to."""
+        after = np.minimum(spots + 1, len(ids) - 1)
+        key = np.where((word[spots] == word[after]) & (spots != after), ids[spots] << 20 | ids[after], -1)
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[at] == key, self.ranks[at], NO_PAIR), self.merged[at]
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
         """Token ids of each word, all words merged together round by round."""
+        if not words:
+            return []
         sizes = np.array([len(w) for w in words], np.int64)
         flat = np.frombuffer(b"".join(words), np.uint8)
         ids, word = self.inner[flat], np.repeat(np.arange(len(words)), sizes)
         ends = np.cumsum(sizes) - 1
         ids[ends] = self.final[flat[ends]]
         done_ids, done_word = [], []
+        rank, merged = self.look_up(ids, word, np.arange(len(ids)))
         while len(ids):
-            key = np.where(word[:-1] == word[1:], ids[:-1] << 20 | ids[1:], -1)
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            rank = np.append(np.where(self.keys[at] == key, self.ranks[at], NO_PAIR), NO_PAIR)
             starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-            best = np.minimum.reduceat(rank, starts)
             lengths = np.diff(np.append(starts, len(ids)))
-            hit = (rank == np.repeat(best, lengths)) & (rank < NO_PAIR)
-            over = np.repeat(best == NO_PAIR, lengths)
+            best = np.repeat(np.minimum.reduceat(rank, starts), lengths)
+            over = best == NO_PAIR
             done_ids.append(ids[over])
             done_word.append(word[over])
             # Of overlapping equal pairs, as in "aaa", the leftmost merges first.
-            spots = np.flatnonzero(hit)
+            spots = np.flatnonzero((rank == best) & ~over)
             if len(spots):
                 first = np.append(True, np.diff(spots) > 1)
                 run_start = np.maximum.accumulate(np.where(first, np.arange(len(spots)), 0))
                 spots = spots[(np.arange(len(spots)) - run_start) % 2 == 0]
-            ids[spots] = self.merged[at[spots]]
+            ids[spots] = merged[spots]
             stay = ~over
             stay[spots + 1] = False
-            ids, word = ids[stay], word[stay]
+            changed = (np.cumsum(stay) - 1)[spots]
+            ids, word, rank, merged = ids[stay], word[stay], rank[stay], merged[stay]
+            # Only pairs with a merged symbol are new.
+            changed = np.append(changed, np.maximum(changed - 1, 0))
+            rank[changed], merged[changed] = self.look_up(ids, word, changed)
         ids, word = np.concatenate(done_ids), np.concatenate(done_word)
         order = np.argsort(word, kind="stable")
-        bounds = np.cumsum(np.bincount(word, minlength=len(words)))[:-1]
-        return np.split(ids[order].astype("<u4"), bounds)
+        ends = (4 * np.cumsum(np.bincount(word, minlength=len(words)))).tolist()
+        data = ids[order].astype("<u4").tobytes()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
 
     def pieces(self, chunk: str) -> list[str]:
         """The words of one chunk without special tokens, as their UTF-8 text."""
-        if LATIN.fullmatch(chunk):
-            return PIECES.findall(chunk.lower())
         text = self.library.normalizer.normalize_str(chunk)
         back = {s: b for b, s in enumerate(byte_symbols())} if not hasattr(self, "_back") else self._back
         self._back = back
         found = self.library.pre_tokenizer.pre_tokenize_str(text)
         return [bytes(back[c] for c in piece).decode("utf-8") for piece, _ in found]
 
-    def learn(self, chunks: Iterable[str]) -> None:
+    def learn(self, chunks: set[str]) -> None:
         """Encode chunks that this worker hasn't met and keep their ids."""
-        parts: list[tuple[str, list[str | int]]] = []
-        for chunk in chunks:
-            if "<|" in chunk:
-                split = [s for s in self.special_split.split(chunk) if s]
-                found = [p for s in split
-                         for p in ([self.special[s]] if s in self.special else self.pieces(s))]
-            else:
-                found = self.pieces(chunk)
-            parts.append((chunk, found))
-        words = list({p for _, found in parts for p in found if isinstance(p, str)})
-        ids = {}
-        if words:
-            ids = {w: i.tobytes() for w, i in zip(words, self.merge([w.encode() for w in words]))}
-        for chunk, found in parts:
-            self.known[chunk] = b"".join(
-                ids[p] if isinstance(p, str) else np.uint32(p).tobytes() for p in found)
+        # Latin chunks are cut into words all at once, with line breaks between them.
+        latin = [c for c in LATIN.findall("\n".join(chunks)) if "<|" not in c]
+        others = list(chunks.difference(latin)) if len(latin) < len(chunks) else []
+        flat = PIECES.findall("\n".join(latin).lower())
+        for chunk in others:
+            flat.append("\n")
+            for part in filter(None, self.special_split.split(chunk)):
+                flat += [part] if part in self.special else self.pieces(part)
+        ids = {t: i.to_bytes(4, "little") for t, i in self.special.items()} | {"\n": BETWEEN}
+        words = list(set(flat).difference(ids))
+        ids.update(zip(words, self.merge([w.encode() for w in words])))
+        coded = b"".join(map(ids.__getitem__, flat)).split(BETWEEN)
+        self.known.update(zip(latin + others, coded[not latin:]))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit numbers; null is empty."""
