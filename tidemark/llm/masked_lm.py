@@ -215,18 +215,25 @@ class Trainer:
         self.seen = {k: np.zeros(len(w)) for k, w in self.weights.items()}
 
     def change(self, name: str, gradient: np.ndarray, rows: np.ndarray) -> None:
-        """Add up the gradients of equal rows and move those rows."""
-        order = np.argsort(rows, kind="stable")
-        rows = rows[order]
+        """Add up the gradients of equal rows, which lie together, and move those rows."""
         first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-        at, gradient = rows[first], np.add.reduceat(gradient[order], first)
-        self.seen[name][at] += np.diff(np.append(first, len(rows)))
-        self.move(name, gradient, at)
+        sizes = np.diff(np.append(first, len(rows)))
+        at, total = rows[first], gradient[first]
+        repeated = np.flatnonzero(sizes > 1)
+        if len(repeated):  # summing is slow, and most rows are alone
+            several = np.repeat(sizes > 1, sizes)
+            total[repeated] = np.add.reduceat(gradient[several], np.cumsum(sizes[repeated]) - sizes[repeated])
+        self.seen[name][at] += sizes
+        self.move(name, total, at)
 
     def move(self, name: str, gradient: np.ndarray, at: np.ndarray | slice) -> None:
-        squares = self.squares[name][at] + gradient ** 2
+        squares = gradient * gradient
+        squares += self.squares[name][at]
         self.squares[name][at] = squares
-        self.weights[name][at] -= RATE * gradient / np.sqrt(squares)
+        np.sqrt(squares, out=squares)
+        np.divide(gradient, squares, out=squares)
+        squares *= RATE
+        self.weights[name][at] -= squares
 
     def study(self, line: np.ndarray, spots: np.ndarray) -> None:
         """Learn from every word, in batches."""
@@ -251,9 +258,12 @@ class Trainer:
             self.change(f"bias{k}", p, known)
             self.change(f"given{k}", to_hidden, known)
         near = np.zeros((len(line), 2 * AROUND * WIDTH), np.float32)
+        order = np.argsort(line, kind="stable")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
         for k, at in enumerate(others()):
-            near[spots + at, k * WIDTH:(k + 1) * WIDTH] = back
-        self.change("near", near, line)
+            near[place[spots + at], k * WIDTH:(k + 1) * WIDTH] = back
+        self.change("near", near, line[order])
 
     def pieces(self) -> Iterator[tuple[int, bytes, bytes, bytes]]:
         """The rows that were changed, by piece: their numbers, how often, and the weights."""
