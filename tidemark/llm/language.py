@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.corpus import read
+from tidemark.llm.shingles import groups_of
 
 #: Longest n-gram and hashed features for each n.
 LONGEST, FEATURES = 4, 1 << 14
@@ -75,13 +76,19 @@ class Model:
         return share / share.sum(axis=1, keepdims=True), known
 
 
+def portions(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+    """Ranges of at most 32 texts that hold about a million characters, or one longer text."""
+    for begin, end in groups_of([t or "" for t in texts], 1 << 20):
+        for at in range(begin, end, 32):
+            yield at, min(at + 32, end)
+
+
 def fit(texts: list[str], languages: list[str], landmarks: int = 192, ridge: float = 1e-3) -> Model:
     """Fit one regression per language on the similarities to evenly chosen landmarks."""
     names = sorted(set(languages))
     chosen = np.unique(np.linspace(0, len(texts) - 1, min(landmarks, len(texts))).astype(int))
     marks, _ = presence([texts[i] for i in chosen])
-    kernel = np.concatenate([presence(texts[i:i + 32])[0] @ marks.T
-                             for i in range(0, len(texts), 32)]).astype(float)
+    kernel = np.concatenate([presence(texts[a:b])[0] @ marks.T for a, b in portions(texts)]).astype(float)
     target = np.array([[name == own for name in names] for own in languages], float)
     between = (marks @ marks.T).astype(float)
     left = kernel.T @ kernel + ridge * len(texts) * between + 1e-6 * np.eye(len(chosen))
@@ -97,10 +104,12 @@ def train(docs: DataFrame, per_language: int = 200) -> Model:
     """
     known = (docs.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
              .select("text", "lang", F.xxhash64("text").alias("_hash")))
-    order = Window.partitionBy("lang").orderBy("_hash")
-    chosen = {(r["lang"], r["_hash"]): r["_n"] for r in known.select("lang", "_hash").distinct()
-              .withColumn("_n", F.row_number().over(order))
-              .where(F.col("_n") <= per_language).collect()}
+    first = known.select("lang", "_hash").distinct()
+    # Shares of each language are ranked before the whole, so no task gets a frequent one.
+    for groups in (["lang", F.pmod("_hash", F.lit(64))], ["lang"]):
+        order = Window.partitionBy(*groups).orderBy("_hash")
+        first = first.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language)
+    chosen = {(r["lang"], r["_hash"]): r["_n"] for r in first.collect()}
     found = known.where(F.col("_hash").isin([h for _, h in chosen])).distinct().collect()
     rows = sorted((r for r in found if (r["lang"], r["_hash"]) in chosen),
                   key=lambda r: (chosen[r["lang"], r["_hash"]], r["lang"], r["text"]))
@@ -125,8 +134,8 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in batches:
             texts, best, score = batch.column(text).to_pylist(), [], []
-            for at in range(0, len(texts), 32):
-                share, known = model.scores(texts[at:at + 32])
+            for begin, end in portions(texts):
+                share, known = model.scores(texts[begin:end])
                 best.append(np.where(known, share.argmax(axis=1), len(names) - 1))
                 score.append(np.where(known, share.max(axis=1), 0.0))
             if texts:

@@ -123,9 +123,10 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
     Every piece gets a place; repeated rows get one each.  A null length or one out of
-    range is an error.  No pieces give no sequences.  ``pieces`` is read three times, so
-    give it as a stored table.
+    range is an error.  No pieces give no sequences.  Columns with the new names are replaced.
+    ``pieces`` is read three times, so give it as a stored table.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     wrong = pieces.where(F.col("length").isNull() | ~F.col("length").between(1, capacity))
     if wrong.take(1):
         raise ValueError(f"a piece's length must be from 1 to {capacity}")

@@ -26,6 +26,8 @@ INDEX = ("file string, offset long, size long, page_id long, url string, payload
 GAP, SPAN = 64 << 10, 8 << 20
 #: Payloads below this many bytes are always written in full.
 SMALL = 100
+#: Bytes of archives that one task reads back.
+TASK_BYTES = 64 << 20
 
 
 def open_folder(path: str) -> tuple[fs.FileSystem, str]:
@@ -149,8 +151,11 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                                                           "payload_digest", "refers_to", "payload"]
                                            ).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    blocks = index.withColumn("_block", F.floor(F.col("offset") / (64 << 20)))
-    ordered = (blocks.repartition("file", "_block").sortWithinPartitions("file", "offset")
+    blocks = index.withColumn("_block", F.floor(F.col("offset") / TASK_BYTES))
+    # The index is small, so the number of tasks has to follow from what they read.
+    size = index.agg(F.sum("size")).first()[0] or 0
+    tasks = 1 + size // TASK_BYTES
+    ordered = (blocks.repartition(tasks, "file", "_block").sortWithinPartitions("file", "offset")
                .drop("_block"))
     return ordered.select("file", "offset", "size").mapInPandas(
         run, "page_id long, url string, record_type string, payload_digest string, "
