@@ -23,7 +23,7 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     assert pushed and all("EqualTo(is_file,true)" in s and "snapshot_id" in s for s in pushed), pushed
 
 
-def test_newest_file_limits_rows_before_the_shuffle(spark):
+def test_newest_file_keeps_only_the_first_row_of_each_group(spark):
     p = plan_of(listings.latest_per_key(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in p
 
