@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import dedup, listing, mirror
+from tidemark.plans import common
 from tidemark.session import report_dir, work_dir
-from tidemark.sinks import staging
+from tidemark.sinks import rename, staging
 from tidemark.sinks.versioned import VersionedTable
 from tidemark.sources.scan import scan_files
 
@@ -60,3 +61,28 @@ def mirror_sync_from_share(spark: SparkSession, folders: DataFrame, catalog: Dat
     """
     scanned = scan_files(spark, folders, on_missing="empty")
     return mirror_sync_from_listing(spark, scanned, catalog, store, reports)
+
+
+def repair_image_links(spark: SparkSession, folders: DataFrame, dry_run: bool = True,
+                       work: str | None = None) -> DataFrame:
+    """Rename each product's current picture to ``<product code>.<extension>``, as its link says.
+
+    ``folders`` has ``root`` and ``path``.  A picture that already has its name gives no row.
+    Otherwise status is ``renamed``, ``swapped`` if an older picture had the name and took the
+    other one, ``taken`` if something else has it and both stay, or ``error``.
+    """
+    scanned = common.materialize(scan_files(spark, folders))
+    recs = listing.typed_records(listing.regular_files(scanned))
+    current = dedup.latest_per_key(recs, ["root", "product_id"]).withColumn(
+        "new_name", F.concat_ws(".", F.col("product_id").cast("string"), "ext"))
+    holders = scanned.select("root", F.col("name").alias("new_name"),
+                             F.col("is_file").alias("_file"), F.col("mtime").alias("_held"))
+    # Only a picture of the same product can have this name, or something that isn't a file.
+    status = (F.when(F.col("_file").isNull(), rename.RENAMED)
+              .when(F.col("_file") & (F.col("_held") < F.col("updated_at")), rename.SWAPPED)
+              .otherwise(rename.TAKEN))
+    plan = (current.where(F.col("name") != F.col("new_name"))
+            .join(holders, ["root", "new_name"], "left").join(folders.select("root", "path"), "root")
+            .select("root", "path", "product_id", "name", "new_name",
+                    F.col("updated_at").alias("mtime"), status.alias("status")))
+    return rename.rename_files(plan, work or work_dir(spark, "rename"), dry_run)
