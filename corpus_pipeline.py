@@ -37,13 +37,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Of texts that are equal apart from white space, keep the longest."""
-    marks = materialize(exact_dedup.mark_duplicates(docs).where("group_size > 1").select(
-        F.struct("doc_id", "text_sha256").alias("_row"), "kept"))
+    marks = exact_dedup.mark_duplicates(docs).where("group_size > 1").select(
+        F.struct("doc_id", "text_sha256").alias("_row"), "kept").distinct()
     keyed = docs.withColumn("_row", F.struct(F.col("doc_id").cast("long").alias("doc_id"),
                                              exact_dedup.text_digest().alias("text_sha256")))
-    single = keyed.join(marks, "_row", "left_anti")
-    chosen = keyed.join(marks.where("kept"), "_row", "left_semi").dropDuplicates(["_row"])
-    return single.unionByName(chosen).select(docs.columns)
+    # Rows that share the id as well as the text are left for the last step.
+    return (keyed.join(materialize(marks), "_row", "left").where(F.coalesce("kept", F.lit(True)))
+            .dropDuplicates(["_row"]).select(docs.columns))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
