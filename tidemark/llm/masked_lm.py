@@ -36,8 +36,9 @@ AROUND, WIDTH, DIGITS = 2, 32, 3
 OFTEN = 2
 #: Positions in a batch and step size.
 BATCH, RATE = 2048, 0.1
-#: Rows in one piece of a model, and partitions' models added up at once.
-PIECE, TOGETHER = 512, 256
+#: Rows in one piece of a model, partitions' models added up at once, and how often: three
+#: rounds are enough for 16 million partitions.
+PIECE, TOGETHER, ROUNDS = 512, 256, 3
 #: Bytes as they are spelt: A-Z in lower case, and any white space as a blank.
 SPELT = np.arange(256)
 SPELT[ord("A"):ord("Z") + 1] += 32
@@ -323,17 +324,13 @@ def train(docs: DataFrame) -> Model:
         if pieces := list(trainer.pieces()):
             yield batch_of(pieces, TaskContext.get().partitionId())
 
-    models = materialize(docs.select("text").mapInArrow(run, FIELDS))
-    last = models.agg(F.max("model")).first()[0] or 0
-    while True:
+    models = docs.select("text").mapInArrow(run, FIELDS)
+    for _ in range(ROUNDS):
         models = models.groupBy("piece", F.floor(F.col("model") / TOGETHER).alias("of")
                                 ).applyInArrow(add_up, FIELDS)
-        last //= TOGETHER
-        if not last:
-            break
     weights = start(vocabulary.rare)
     tables = [w for w in weights.values() for _ in range(0, len(w), PIECE)]
-    for p in models.collect():  # one model at any corpus size
+    for p in models.collect():  # one model, whose size follows that of the vocabulary
         table = tables[p["piece"]]
         table[np.frombuffer(p["rows"], np.int64)] = np.frombuffer(
             p["weights"], np.float32).reshape(-1, table.shape[1])
