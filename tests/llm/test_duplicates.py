@@ -5,9 +5,10 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
-from tidemark.llm import embedding_dedup, exact_dedup, lattice, minhash, warc
+from tidemark.llm import buckets, embedding_dedup, exact_dedup, lattice, minhash, warc
 from tidemark.llm.components import components
 
 
@@ -62,7 +63,34 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("settled", [0, 230])
+def test_members_of_a_large_bucket_meet_once(spark, monkeypatch, settled):
+    monkeypatch.setattr(buckets, "BLOCK", 40)
+    size = 300
+    members = spark.range(size).selectExpr("7L AS bucket", f"{size} AS size", "id AS key",
+                                           f"id < {settled} AS settled", f"{settled} AS settled_size")
+    rows = buckets.spread(members).orderBy("place").toPandas()
+    key, met = rows["key"].to_numpy(), []
+    for left, right in buckets.meetings(*(rows[c].to_numpy() for c in ("place", "own", "within"))):
+        met += [tuple(sorted(p)) for p in zip(key[left].tolist(), key[right].tolist())]
+    assert sorted(met) == [p for p in combinations(range(size), 2) if p[1] >= settled]
+    assert rows.groupby("place").size().max() < 4 * buckets.BLOCK
+
+
+def test_rows_grow_with_the_members_of_a_bucket(spark):
+    def rows(size):
+        members = spark.range(size).selectExpr("7L AS bucket", f"{size} AS size", "id AS key")
+        some = members.selectExpr("*", "key >= 200 AS settled",
+                                  f"{size - 200} AS settled_size")
+        return buckets.sample_meetings(members, 0).count(), buckets.spread(some).count()
+
+    assert rows(20_000)[0] == 20_000 and rows(80_000)[0] == 80_000
+    assert rows(20_000)[1] < 1.1 * 20_000 and rows(80_000)[1] < 1.1 * 80_000
+
+
+@pytest.mark.parametrize("block", [3, buckets.BLOCK])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(buckets, "BLOCK", block)
     rng = random.Random(6)
     words = [f"w{i}" for i in range(2000)]
     texts = []
@@ -93,7 +121,9 @@ def test_lattice_points_are_the_nearest():
     assert (((x[:, None] - point[:, None] - lattice.ROOTS) ** 2).sum(axis=2) >= off[:, None] - 1e-9).all()
 
 
-def test_similar_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [3, buckets.BLOCK])
+def test_similar_vectors_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(buckets, "BLOCK", block)
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 32))
     vectors = np.concatenate([base, base[:20] + 0.2 * rng.normal(size=(20, 32)), 3 * base[:5], base[:5]])

@@ -9,7 +9,8 @@ A group of near copies would have a pair for every two members, so only pairs th
 still join two components are verified.  In the first passes each node is tried with the most
 similar other one it meets.  The last pass takes every likely pair that is left, and verifies
 it where the two meet, so that pairs are never written out.  Large buckets are cut into blocks,
-so no task gets a whole one.
+so no task gets a whole one.  In the first passes a node meets one block of each bucket.  In the
+last, nodes of a large bucket's main component meet only those outside it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.buckets import meetings, spread
+from tidemark.llm import buckets
+from tidemark.llm.buckets import meetings, sample_meetings, spread
 from tidemark.llm.components import components
 from tidemark.llm.corpus import read
 from tidemark.llm.shingles import groups_of, mix, shingle_sets
@@ -164,17 +166,28 @@ def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return materialize(both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long"))
 
 
-def open_places(buckets: DataFrame, nodes: DataFrame, known: DataFrame | None) -> DataFrame:
-    """Places where nodes of different components meet, with the nodes' signatures."""
-    placed = buckets.withColumn("component", F.col("key"))
+def open_buckets(shared: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Members of the buckets that nodes of different components share."""
+    placed = shared.withColumn("component", F.col("key"))
     if known:
-        placed = buckets.join(known.withColumnRenamed("node", "key"), "key", "left").select(
+        placed = shared.join(known.withColumnRenamed("node", "key"), "key", "left").select(
             "bucket", "key", F.coalesce("component", "key").alias("component"))
     split = (placed.groupBy("bucket").agg(F.min("component").alias("low"),
                                           F.max("component").alias("high"),
                                           F.count(F.lit(1)).alias("size"))
              .where("low < high").select("bucket", "size"))
-    return spread(placed.join(split, "bucket")).join(nodes.select("key", "values"), "key")
+    return placed.join(split, "bucket")
+
+
+def with_settled(members: DataFrame) -> DataFrame:
+    """Mark the members of each large bucket's main component, which needn't meet each other."""
+    members = materialize(members)
+    main = (members.where(F.col("size") > buckets.BLOCK).groupBy("bucket", "component").count()
+            .groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("main")))
+    return members.join(main, "bucket", "left").select(
+        "bucket", "size", "key", "component",
+        F.coalesce(F.col("component") == F.col("main.component"), F.lit(False)).alias("settled"),
+        F.coalesce("main.count", F.lit(0)).alias("settled_size"))
 
 
 def likely(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -252,12 +265,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("values").alias("values"),
         F.first("bands").alias("bands")))
     single = nodes.select("key", F.explode("bands").alias("bucket"))
-    shared = single.groupBy("bucket").count().where("count > 1").select("bucket")
-    buckets = materialize(single.join(shared, "bucket"))
-    links = verify(best_pairs(open_places(buckets, nodes, None)), nodes, docs)
+    repeated = single.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared = materialize(single.join(repeated, "bucket"))
+    signed = nodes.select("key", "values")
+    links = verify(best_pairs(sample_meetings(open_buckets(shared, None), 0)
+                              .join(signed, "key")), nodes, docs)
     links = links.unionByName(
-        verify(best_pairs(open_places(buckets, nodes, components(links))), nodes, docs))
-    rest = open_places(buckets, nodes, components(links))
+        verify(best_pairs(sample_meetings(open_buckets(shared, components(links)), 1)
+                          .join(signed, "key")), nodes, docs))
+    rest = spread(with_settled(open_buckets(shared, components(links)))).join(signed, "key")
     known = components(links.unionByName(remaining_links(rest, nodes, docs)))
     placed = nodes.select("key", "doc_id").join(known.withColumnRenamed("node", "key"), "key",
                                                 "left")
