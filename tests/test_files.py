@@ -91,6 +91,23 @@ def test_failed_publish_keeps_previous_version(spark, scratch):
     assert vt.versions() == [1, 3] and vt.read("catalog").count() == 2
 
 
+def test_superseded_versions_are_those_no_kept_version_needs(spark, scratch):
+    vt = VersionedTable(spark, os.path.join(scratch, "catalog"))
+    assert vt.superseded() == []
+    row = spark.createDataFrame([("/r", 1, "jpg", datetime(2026, 1, 1))], schemas.IMAGE_CATALOG)
+    for _ in range(3):
+        vt.publish({"catalog": row})
+    assert vt.superseded() == [vt.version_path(1), vt.version_path(2)]
+    assert vt.superseded(keep=2) == [vt.version_path(1)] and vt.superseded(keep=9) == []
+    # Written without a commit record: the write may still be running until a later commit.
+    row.write.parquet(vt.version_path(4, "catalog"))
+    assert vt.version_path(4) not in vt.superseded()
+    vt.publish({"catalog": row})
+    assert vt.superseded(keep=2) == [vt.version_path(v) for v in (1, 2, 4)]
+    with pytest.raises(ValueError):
+        vt.superseded(keep=0)
+
+
 def test_bucketed_publish_rewrites_only_touched_buckets(spark, scratch):
     from tidemark.sinks.versioned import BucketedTable
 
@@ -110,6 +127,10 @@ def test_bucketed_publish_rewrites_only_touched_buckets(spark, scratch):
         {b: n for b, n in first.items() if b not in {str(t) for t in touched}}
     got = {r["root"]: r["ext"] for r in bt.read("catalog", schemas.IMAGE_CATALOG).collect()}
     assert len(got) == 20 and got["/r3"] == "png" and got["/r4"] == "jpg"
+    # The other buckets' rows still lie in the first version's folder.
+    assert bt.store.superseded() == []
+    bt.publish("catalog", bt.read("catalog", schemas.IMAGE_CATALOG), None)
+    assert bt.store.superseded() == [bt.store.version_path(1), bt.store.version_path(2)]
 
 
 def test_scan_treats_odd_entries_as_entries_and_errors_as_errors(spark, scratch):

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -11,6 +11,7 @@ from tests.conftest import data_dir
 from tidemark import schemas
 from tidemark.plans import approx, history, listings, mirror, purge, touch
 from tidemark.sinks import staging
+from tidemark.sinks.versioned import VersionedTable
 from tidemark.streaming import jobs
 
 BASE = data_dir("sf0.001")
@@ -132,3 +133,26 @@ def test_staging_holds_the_last_run_only(spark, tables, scratch):
     want = Counter((root, code, ext, at) for root, (snapshot, _) in latest(tables, "mirror").items()
                    for code, (ext, at, _) in (tables.newest(snapshot) or {}).items())
     assert rows(mirror.write_staging(spark, BASE, f"{scratch}/staging")) == want
+
+
+def test_latest_sync_keeps_its_totals(spark, scratch, tables):
+    mirror.mirror_sync_latest(spark, BASE, store=f"{scratch}/catalog")
+    accepted = staged = 0
+    for snapshot, _ in latest(tables, "mirror").values():
+        newest = tables.newest(snapshot)
+        if newest:  # neither failed nor without an accepted file
+            staged += len(newest)
+            accepted += sum(not is_rejected(name) for name in tables.files[snapshot])
+    meta = VersionedTable(spark, f"{scratch}/catalog").meta()
+    assert (meta["accepted_files"], meta["staged_products"]) == (accepted, staged)
+    assert accepted > staged > 0
+
+
+def test_case_variants_lower_each_character_by_itself(spark, scratch):
+    # Made-up extensions whose lower case depends on the word or has two characters.
+    exts = ["GİF", "gif", "ΑΣ", "ας", "ασ", "jpg", "JPG", "Jpg", "JPG", "png", None]
+    when = datetime(2026, 1, 1)
+    spark.createDataFrame([("/r", "1", e, when) for e in exts], schemas.TOUCH_CATALOG).write.parquet(
+        f"{scratch}/touch_catalog.parquet")
+    got = {tuple(r)[2:] for r in touch.touch_case_variants(spark, scratch).collect()}
+    assert got == {("gif", 2, 2), ("ασ", 2, 2), ("jpg", 3, 4)}

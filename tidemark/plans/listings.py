@@ -231,7 +231,8 @@ def top_reject_roots(spark: SparkSession, base: str) -> DataFrame:
 def share_size_trend(spark: SparkSession, base: str) -> DataFrame:
     """Per root and São Paulo local day: the day's last listing size and its change.
 
-    A share that suddenly holds far fewer products than the day before is
+    The change is from the last earlier day that has a listing, so a day without any doesn't
+    hide a loss.  A share that suddenly holds far fewer products than before is
     usually a partial copy or a wrong mount; a mirror sync would delete the
     missing products, so this report flags it before the catalog follows.
     """

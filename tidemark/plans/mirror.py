@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import localtime
@@ -128,9 +128,10 @@ def mirror_sync_latest(spark: SparkSession, base: str, store: str | None = None,
 
     Steps: stage each usable root's snapshot (replacing earlier staging),
     reconcile the current catalog with the staged rows, publish the new catalog
-    as a new version, report rejected files with their reason and log
-    accepted-file and staged-product counts per root.  Returns the published
-    catalog read back.
+    as a new version, report rejected files with their reason and accepted-file
+    and staged-product counts per root.  Their totals are taken while the report
+    is written, logged and kept in the version's commit record.  Returns the
+    published catalog read back.
     """
     t = Tables(spark, base)
     store_path = store or work_dir(spark, "image_catalog")
@@ -149,12 +150,14 @@ def mirror_sync_latest(spark: SparkSession, base: str, store: str | None = None,
     counts = (listing.accepted_counts(files, ["root"]).select("root", "accepted_files")
               .join(staged.groupBy("root").agg(F.count(F.lit(1)).alias("staged_products")),
                     "root", "left"))
-    counts.write.parquet(f"{report_path}/run_counts")
-    totals = spark.read.schema(counts.schema).parquet(f"{report_path}/run_counts").agg(
-        F.sum("accepted_files").alias("a"), F.sum("staged_products").alias("s")).first()
-    log.info("mirror sync: %s accepted files, %s staged products (per root at %s/run_counts)",
-             totals["a"], totals["s"], report_path)
-    vt.publish({"catalog": new}, {"source": "latest listings", "reports": report_path})
+    totals = Observation()
+    counts.observe(totals, *(F.coalesce(F.sum(c), F.lit(0)).alias(c)
+                             for c in ("accepted_files", "staged_products"))
+                   ).write.parquet(f"{report_path}/run_counts")
+    log.info("mirror sync: %d accepted files, %d staged products (per root at %s/run_counts)",
+             totals.get["accepted_files"], totals.get["staged_products"], report_path)
+    vt.publish({"catalog": new},
+               {"source": "latest listings", "reports": report_path, **totals.get})
     return vt.read("catalog")
 
 

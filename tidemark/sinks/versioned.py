@@ -83,15 +83,31 @@ class VersionedTable:
             r = r.schema(schema)
         return r.parquet(self.version_path(version, table))
 
+    def _folders(self) -> list[int]:
+        """Versions that have a folder, committed or not."""
+        if not self._fs.exists(self._root):
+            return []
+        names = [st.getPath().getName() for st in self._fs.listStatus(self._root)]
+        return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
+
     def _next_version(self) -> int:
         """One past every committed version and every folder an unfinished attempt left."""
-        used = self.versions()
-        if self._fs.exists(self._root):
-            for st in self._fs.listStatus(self._root):
-                name = st.getPath().getName()
-                if name.startswith("v") and name[1:].isdigit():
-                    used.append(int(name[1:]))
-        return max(used, default=0) + 1
+        return max([*self.versions(), *self._folders()], default=0) + 1
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """Paths of the version folders that the newest ``keep`` versions don't need.
+
+        They hold older versions or what failed attempts left.  A folder newer than the last
+        version isn't listed, because its write may still be running.  Nothing is removed: only
+        the caller knows whether a job still reads an older version.
+        """
+        if keep < 1:
+            raise ValueError("keep must be at least 1")
+        versions, needed = self.versions(), set()
+        for version in versions[-keep:]:
+            needed |= {version, *self.meta(version).get("bucket_map", {}).values()}
+        return [self.version_path(v) for v in self._folders()
+                if v < max(versions, default=0) and v not in needed]
 
     def publish(self, tables: dict[str, DataFrame], meta: dict | None = None) -> int:
         """Write ``tables`` as the next version and commit it; return the version number.
