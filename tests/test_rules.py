@@ -55,6 +55,15 @@ def test_name_rules(spark):
         assert got[name] == (stem, ext, pid, reason, purge), name
 
 
+def test_no_alias_is_ruled_out_by_its_name(spark):
+    df = listing.split_names(spark.createDataFrame([(c[0],) for c in NAME_CASES], "name string"))
+    found = {r["name"]: r["possible"] for r in df.select(
+        "name", names.may_be_alias("name").alias("possible")).collect()}
+    for name, stem, _, pid, _, _ in NAME_CASES:
+        assert found[name] or pid is None or stem == str(pid), name
+    assert not found["10.jpg"]
+
+
 def test_purge_candidates_are_rejected_files(spark):
     df = listing.split_names(spark.createDataFrame([(c[0],) for c in NAME_CASES], "name string"))
     purge = {r["name"] for r in listing.purge_candidates(df).collect()}

@@ -86,7 +86,10 @@ def multi_file_products(spark: SparkSession, base: str) -> DataFrame:
 
 def leading_zero_aliases(spark: SparkSession, base: str) -> DataFrame:
     """Accepted names whose stem is not the plain decimal form of the code (007, ١٢, ０7)."""
-    recs = listing.typed_records(_files(Tables(spark, base)))
+    t = Tables(spark, base)
+    entries = t.entries.where(names.may_be_alias("name")).select(*listing.FILE_COLUMNS)
+    files = listing.regular_files(listing.complete_entries(entries, t.markers))
+    recs = listing.typed_records(listing.split_names(files))
     return recs.where(F.col("stem") != F.col("product_id").cast("string")).select(
         "snapshot_id", "root", "name", "product_id")
 
