@@ -49,7 +49,7 @@ def purge_report(spark: SparkSession, base: str, report_path: str | None = None)
 
 def manifest_all_listings(t: Tables) -> DataFrame:
     """Distinct (root, name) of clean-up candidates in any complete listing of the root."""
-    files = listing.regular_files(common.complete(t, columns=listing.FILE_COLUMNS))
+    files = listing.regular_files(common.complete(t, distinct=False))
     return listing.purge_candidates(files).select("root", "name").distinct()
 
 
