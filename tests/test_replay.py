@@ -102,6 +102,18 @@ def test_mirror_replay_equals_step_by_step(spark, sticky):
     assert got_counts == want_counts
 
 
+def test_both_results_of_a_replay_come_from_the_rows_stored(spark):
+    catalog = spark.createDataFrame([("/a", 1, "jpg", T0), ("/a", 2, "jpg", T0)],
+                                    "root string, product_id bigint, ext string, updated_at timestamp_ntz")
+    steps = spark.createDataFrame([("/a", 1)], "root string, seq int")
+    snaps = spark.createDataFrame([("/a", 1, 1, "png", T0), ("/a", 1, 3, "jpg", T0)],
+                                  "root string, seq int, product_id bigint, ext string, "
+                                  "updated_at timestamp_ntz")
+    r = mirror_replay(catalog, steps, snaps, store=lambda rows: rows.where("product_id <> 3"))
+    assert [tuple(x) for x in r.final.collect()] == [("/a", 1, "png", T0)]
+    assert {(x["product_id"], x["action"]) for x in r.events.collect()} == {(1, "update"), (2, "delete")}
+
+
 def test_touch_replay_equals_repeated_upserts(spark):
     rnd = random.Random(11)
     cat, batches = [], []

@@ -41,6 +41,7 @@ a running sum of +/- deltas per root instead of one row per listing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -95,13 +96,15 @@ def versions(snaps: DataFrame) -> DataFrame:
         F.min("seq").alias("seq"), F.max("seq").alias("seq_last")).drop("_v")
 
 
-def mirror_replay(catalog: DataFrame, steps: DataFrame, snaps: DataFrame) -> MirrorReplay:
+def mirror_replay(catalog: DataFrame, steps: DataFrame, snaps: DataFrame,
+                  store: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> MirrorReplay:
     """Replay applied listings over ``catalog``.
 
     ``steps``: ``(root, seq)`` with ``seq`` = 1..M per root, the applied listings
     in order.  ``snaps``: ``(root, seq, product_id, ext, updated_at)``, one row
     per product per applied listing, ``updated_at`` never NULL.  Roots without
-    steps keep their rows.
+    steps keep their rows.  A caller that reads both results passes as ``store`` a function that
+    keeps the rows they are made from, or the replay would run once for each.
     """
     m = steps.groupBy("root").agg(F.max("seq").alias("_M"))
     orig = (catalog.groupBy("root", "product_id", "ext", "updated_at")
@@ -181,7 +184,9 @@ def mirror_replay(catalog: DataFrame, steps: DataFrame, snaps: DataFrame) -> Mir
                     F.when(F.col("c_orig"), F.lit(UPDATE)).otherwise(F.lit(INSERT)))
               .when(F.col("_tb") | within_run_update, F.lit(UPDATE))
               .otherwise(F.lit(UNCHANGED)))
-    x = x.withColumn("action", action)
+    x = store(x.withColumn("action", action).select(
+        "root", "product_id", "c_ext", "c_ts", "mult", "seq", "seq_last", "seg_end", "_M",
+        "_only_orig", "action", "old_ext", "old_updated_at", "v_ext", "v_ts"))
 
     # Each step yields its event; a chain's last step before a gap also yields
     # the delete at the next listing.  One explode keeps this a single pass over
