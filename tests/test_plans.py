@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.conftest import data_dir
+from tidemark.operators import listing
 from tidemark.plans import approx, common, listings, mirror, purge
 from tidemark.sources.tables import Tables
 
@@ -62,3 +63,17 @@ def test_names_are_tested_only_in_chosen_listings(spark):
         assert "dir_entries" not in plan_of(source(t).snapshot)
     for job in (listings.top_reject_roots, purge.purge_summary, approx.approx_file_age_quantiles):
         assert "dir_entries" not in plan_of(job(spark, data_dir("sf0.001")))
+
+
+@pytest.mark.parametrize("job", [listings.product_presence_span])
+def test_tasks_follow_the_number_of_entries(spark, monkeypatch, job):
+    entries = Tables(spark, data_dir("sf0.001")).entries.count()
+    monkeypatch.setattr(listing, "ENTRIES_PER_TASK", -(-entries // 40))
+    plan = plan_of(job(spark, data_dir("sf0.001")))
+    assert re.search(r"hashpartitioning\(.*, (39|40)\), REPARTITION_BY_NUM", plan)
+
+
+def test_only_possible_aliases_are_shuffled(spark):
+    plan = plan_of(listings.leading_zero_aliases(spark, data_dir("sf0.001")))
+    dealt = plan.rindex("REPARTITION_BY_COL")
+    assert "StartsWith(name" in plan[dealt:]

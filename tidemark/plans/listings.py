@@ -177,8 +177,8 @@ def product_presence_span(spark: SparkSession, base: str) -> DataFrame:
     runs = usable.select("snapshot_id", "run_ts").distinct()
     recs = common.records_of(common.entries_of(t, runs))
     # One shuffle by product serves both the distinct and the totals.
-    held = (recs.select("root", "product_id", "snapshot_id").repartition("root", "product_id")
-            .distinct().join(runs, "snapshot_id"))
+    held = (recs.select("root", "product_id", "snapshot_id")
+            .repartition(listing.tasks_for(t.entries), "root", "product_id").distinct().join(runs, "snapshot_id"))
     return held.groupBy("root", "product_id").agg(
         F.min("run_ts").alias("first_seen"), F.max("run_ts").alias("last_seen"),
         F.count(F.lit(1)).alias("listings"))
