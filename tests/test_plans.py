@@ -65,7 +65,8 @@ def test_names_are_tested_only_in_chosen_listings(spark):
         assert "dir_entries" not in plan_of(job(spark, data_dir("sf0.001")))
 
 
-@pytest.mark.parametrize("job", [listings.product_presence_span])
+@pytest.mark.parametrize("job", [listings.run_counts, listings.share_size_trend,
+                                 listings.product_presence_span])
 def test_tasks_follow_the_number_of_entries(spark, monkeypatch, job):
     entries = Tables(spark, data_dir("sf0.001")).entries.count()
     monkeypatch.setattr(listing, "ENTRIES_PER_TASK", -(-entries // 40))

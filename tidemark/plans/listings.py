@@ -107,15 +107,24 @@ def reject_reason_summary(spark: SparkSession, base: str) -> DataFrame:
     return rej.groupBy("snapshot_id", "root", "reason").agg(F.count(F.lit(1)).alias("files"))
 
 
-def _listing_counts(entries: DataFrame) -> DataFrame:
-    """Per snapshot_id: entries, regular, accepted and rejected files, distinct products."""
-    acc = listing.with_acceptance(listing.split_names(entries))
-    is_acc = F.col("is_file") & F.col("reason").isNull()
-    return acc.groupBy("snapshot_id").agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.count_if(F.col("is_file")).alias("regular_files"),
-        F.count_if(is_acc).alias("accepted_files"),
-        F.count_distinct(F.when(is_acc, F.col("product_id"))).alias("products"),
+def _listing_counts(entries: DataFrame, tasks: int) -> DataFrame:
+    """Per snapshot_id: entries, regular, accepted and rejected files, distinct products.
+
+    Entries are dealt out over ``tasks`` by product code, or by name if they have none.  Copies
+    of an entry meet that way, and so do all files of a product: one shuffle serves both counts.
+    """
+    typed = entries.select("snapshot_id", "name", "is_file", F.when(
+        F.col("is_file"), names.product_id(names.stem("name"))).alias("product_id"))
+    one = (typed.withColumn("_dealt", F.coalesce("product_id", F.xxhash64("name")))
+           .repartition(tasks, "snapshot_id", "_dealt").distinct())
+    per_product = one.groupBy("snapshot_id", "_dealt", "product_id").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_if("is_file").alias("regular_files"))
+    accepted = F.col("product_id").isNotNull()
+    return per_product.groupBy("snapshot_id").agg(
+        F.sum("entries").alias("entries"),
+        F.sum("regular_files").alias("regular_files"),
+        F.sum(F.when(accepted, F.col("entries")).otherwise(0)).alias("accepted_files"),
+        F.count_if(accepted).alias("products"),
     ).withColumn("rejected_files", F.col("regular_files") - F.col("accepted_files"))
 
 
@@ -126,7 +135,7 @@ def counts_for(markers: DataFrame, entries: DataFrame) -> DataFrame:
     """Run counts for the given marker rows (snapshot_id, root); zeros when no entries."""
     ids = markers.select("snapshot_id", "root").distinct()
     ents = listing.entries_for(entries, ids)
-    c = _listing_counts(listing.distinct_entries(ents, ["snapshot_id", "name", "is_file"]))
+    c = _listing_counts(ents, listing.tasks_for(entries))
     out = ids.join(c, "snapshot_id", "left")
     return out.select("snapshot_id", "root",
                       *[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k) for k in COUNT_COLUMNS])
