@@ -174,3 +174,19 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark):
     assert corpus_pipeline.pack_sequences(spark, docs, "").count() == 2
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_many_pairs_are_compared_like_single_ones(monkeypatch):
+    monkeypatch.setattr(minhash, "PAIRS", 50)
+    monkeypatch.setattr(minhash, "AT_ONCE", 100)
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 40, rng.integers(1, 60)).astype(np.uint64)).tobytes()
+            for _ in range(60)]
+    left, right = np.triu_indices(60, 1)
+    # Every pair comes twice, the second time the other way round.
+    pairs = [(left, right, None), (right, left, None)]
+    once = [np.concatenate(c) for c in zip(*minhash.each_once(iter(pairs), np.arange(60)))]
+    assert sorted(zip(*(c.tolist() for c in once))) == list(zip(left.tolist(), right.tolist()))
+    want = [minhash.similar(sets[a], sets[b]) for a, b in zip(*once)]
+    assert 0 < sum(want) < len(want)
+    assert minhash.FullSets(sets).similar(*once).tolist() == want

@@ -47,14 +47,22 @@ def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (smallest node reachable) of every linked node.
 
     ``links`` has two long columns without nulls; direction, repeats and self-links don't
-    matter.  The smallest node of each component has no row.  Links are regrouped by node
-    and shrunk until every node has one parent; then parents are followed to their root.
+    matter.  The smallest node of each component has no row.  Each partition shrinks its links;
+    then the different parents that a node got are linked with the smallest of them, until
+    every node has one parent.  Last, parents are followed to their root.
     """
     a, b = links.columns
-    tree = materialize(links.select(F.col(a).alias("node"), F.col(b).alias("parent"))
-                       .mapInArrow(shrink, "node long, parent long"))
-    while tree.groupBy("node").count().where("count > 1").take(1):
-        tree = materialize(tree.repartition("node").mapInArrow(shrink, "node long, parent long"))
+    tree = links.select(F.col(a).alias("node"), F.col(b).alias("parent"))
+    while True:
+        # Each partition gives a node one parent, so a node has no more than there are partitions.
+        met = tree.mapInArrow(shrink, "node long, parent long").groupBy("node").agg(
+            F.min("parent").alias("least"), F.collect_set("parent").alias("parents"))
+        tree = materialize(met.select(
+            F.explode(F.concat(F.array("node"), F.array_remove("parents", F.col("least")))).alias("node"),
+            F.col("least").alias("parent"), (F.size("parents") > 1).alias("several")))
+        several, tree = tree.where("several"), tree.drop("several")
+        if not several.take(1):
+            break
     above = tree.select(F.col("node").alias("parent"), F.col("parent").alias("upper"))
     while tree.join(above, "parent", "left_semi").take(1):
         tree = materialize(tree.join(above, "parent", "left").select(

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ HASHES = BANDS * ROWS
 PERCENT = 75
 #: Chance of wrongly dropping a pair at which the sequential test stops.
 MISS = 1e-5
+#: Pairs that are compared together, shingles gathered for it at once, and pairs remembered as done.
+PAIRS, AT_ONCE, REMEMBERED = 100_000, 2_000_000, 4_000_000
 _random = np.random.default_rng(7)
 FACTORS = _random.integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SHIFTS = _random.integers(0, 2**63, HASHES, dtype=np.uint64)
@@ -152,6 +155,50 @@ def similar(x: bytes, y: bytes) -> bool:
     return 100 * shared >= PERCENT * (len(a) + len(b) - shared)
 
 
+class FullSets:
+    """Full sets by number, to compare one with many others at once."""
+
+    def __init__(self, sets: list[bytes]) -> None:
+        self.sizes = np.array([len(s) // 8 for s in sets], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        distinct, shingles = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)
+        self.shingles, self.mark = shingles.astype(np.int32), np.zeros(len(distinct), bool)
+
+    def similar(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Whether sets x[i] and y[i] share enough of their union; best with equal x together."""
+        sizes, shared = self.sizes[y], np.zeros(len(x), np.int64)
+        new = (np.diff(x) != 0) | (np.diff(np.cumsum(sizes) // AT_ONCE) != 0)
+        edges = [0, *(np.flatnonzero(new) + 1).tolist(), len(x)]
+        for low, high in zip(edges, edges[1:] if len(x) else []):
+            start = self.starts[x[low]]
+            own = self.shingles[start:start + self.sizes[x[low]]]
+            self.mark[own] = True
+            size = sizes[low:high]
+            begins = np.cumsum(size) - size
+            at = np.arange(size.sum()) + np.repeat(self.starts[y[low:high]] - begins, size)
+            shared[low:high] = np.add.reduceat(self.mark[self.shingles[at]], begins, dtype=np.int64)
+            self.mark[own] = False
+        return 100 * shared >= PERCENT * (self.sizes[x] + sizes - shared)
+
+
+def each_once(pairs: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], number: np.ndarray
+              ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows as pairs of their numbers, many at a time; repeated ones are left out."""
+    seen, held, waiting = np.zeros(0, np.int64), [], 0
+    for last, (left, right, _) in chain(((False, p) for p in pairs), [(True, ([], [], []))]):
+        x, y = number[np.asarray(left, np.int64)], number[np.asarray(right, np.int64)]
+        held.append(np.minimum(x, y) << 32 | np.maximum(x, y))
+        waiting += len(x)
+        if waiting > PAIRS or last and waiting:
+            new = np.sort(np.concatenate(held))
+            new = new[np.append(True, new[1:] != new[:-1])]
+            if len(seen):
+                new = new[seen[np.minimum(np.searchsorted(seen, new), len(seen) - 1)] != new]
+            seen = np.sort(np.append(seen, new)) if len(seen) < REMEMBERED else new
+            held, waiting = [], 0
+            yield new >> 32, new & 0xFFFFFFFF
+
+
 def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs (a, b) whose full shingle sets are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,23 +270,22 @@ def remaining_links(places: DataFrame, nodes: DataFrame, docs: DataFrame) -> Dat
     """Links (a, b) that join the components which still meet somewhere."""
     def run(table: pa.Table, full: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("place")
-        key, component = table["key"].to_pylist(), table["component"].to_pylist()
-        sets = dict(zip(full["node"].to_pylist(), full["set"].to_pylist()))
-        above: dict[int, int] = {}
-
-        def root(x: int) -> int:
-            while x in above:
-                x = above[x]
-            return x
-
-        links = []
-        for left, right, _ in likely(table):
-            for i, j in zip(left.tolist(), right.tolist()):
-                a, b = root(component[i]), root(component[j])
-                if a != b and similar(sets[key[i]], sets[key[j]]):
-                    above[max(a, b)] = min(a, b)
-                    links.append((key[i], key[j]))
-        a, b = zip(*links) if links else ((), ())
+        full = full.combine_chunks().sort_by("node")
+        node, sets = full["node"].to_numpy(), FullSets(full["set"].to_pylist())
+        number = np.searchsorted(node, table["key"].to_numpy())
+        component = np.zeros(len(node), np.int64)
+        component[number] = table["component"].to_numpy()
+        component = np.unique(component, return_inverse=True)[1]
+        a, b = [], []
+        for x, y in each_once(likely(table), number):
+            apart = component[x] != component[y]
+            x, y = x[apart], y[apart]
+            good = sets.similar(x, y)
+            for i, j in zip(x[good].tolist(), y[good].tolist()):
+                if component[i] != component[j]:
+                    component[component == component[j]] = component[i]
+                    a.append(node[i])
+                    b.append(node[j])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     places = materialize(places)
