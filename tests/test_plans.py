@@ -53,10 +53,23 @@ def test_selected_listings_are_dealt_out_by_their_full_key(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     for text, key in ((plan, "name"), (snapshot, "product_id")):
-        join = text.index("SortMergeJoin")
+        join = text.index("BroadcastHashJoin")
         assert re.search(rf"hashpartitioning\(snapshot_id#\d+L, {key}#\d+L?,", text[:join])
 
 
+@pytest.mark.parametrize("job", [listings.run_counts])
+def test_no_task_sorts_a_whole_listing(spark, job):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(job(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    above_entries = plan[:plan.index("dir_entries")].splitlines()
+    dealt = next(line for line in reversed(above_entries) if "Exchange hashpartitioning" in line)
+    assert "_dealt" in dealt
+
+
 def test_names_are_tested_only_in_chosen_listings(spark):
     t = Tables(spark, data_dir("sf0.001"))
     for source in (common.first_mirror_source, common.latest_mirror_source):
