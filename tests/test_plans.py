@@ -57,7 +57,7 @@ def test_selected_listings_are_dealt_out_by_their_full_key(spark):
         assert re.search(rf"hashpartitioning\(snapshot_id#\d+L, {key}#\d+L?,", text[:join])
 
 
-@pytest.mark.parametrize("job", [listings.run_counts])
+@pytest.mark.parametrize("job", [listings.run_counts, listings.share_size_trend])
 def test_no_task_sorts_a_whole_listing(spark, job):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
